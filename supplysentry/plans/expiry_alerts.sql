@@ -1,0 +1,27 @@
+-- Expiry alerts at 2025-11-13 08:00:00 UTC: open allocations paired with inventory rows of the
+-- same lot whose ISO expiry date is at most 90 whole days away, graded and given an action text.
+WITH dated AS (
+    SELECT lot_number, warehouse_name, actual_qty,
+           CASE WHEN regexp_full_match(expiration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(expiration_date, '%Y-%m-%d') AS DATE) END AS expiry_date
+    FROM complete_warehouse_inventory
+), lots AS (
+    SELECT *, CAST(floor((epoch(CAST(expiry_date AS TIMESTAMP)) - epoch(TIMESTAMP '2025-11-13 08:00:00')) / 86400) AS INTEGER) AS days
+    FROM dated WHERE expiry_date IS NOT NULL
+), pairs AS (
+    SELECT a.material_component_batch AS batch_lot, a.trial_alias, a.material_description, a.order_id, a.order_status,
+           l.warehouse_name AS location, l.expiry_date, l.days, l.actual_qty,
+           CASE WHEN l.days < 30 THEN 'CRITICAL' WHEN l.days < 60 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+    FROM allocated_materials_to_orders a
+    JOIN lots l ON a.material_component_batch = l.lot_number
+    WHERE a.order_status IN ('Released', 'In Progress', 'Created') AND l.days <= 90
+)
+SELECT 'EXPIRY_ALERT' AS alert_type, severity, trial_alias, location, batch_lot, material_description,
+       expiry_date, days AS days_until_expiry, CAST(coalesce(actual_qty, 0) AS DOUBLE) AS current_quantity,
+       order_id, order_status,
+       CASE severity
+           WHEN 'CRITICAL' THEN printf('URGENT: Expedite shipment or reallocate batch %s immediately - expires in %d days', batch_lot, days)
+           WHEN 'HIGH' THEN printf('Plan shipment for batch %s within 2 weeks - expires in %d days', batch_lot, days)
+           ELSE printf('Monitor batch %s - expires in %d days', batch_lot, days)
+       END AS recommended_action
+FROM pairs

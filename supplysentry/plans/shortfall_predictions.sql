@@ -1,0 +1,42 @@
+-- Shortfall predictions at 2025-11-13 08:00:00 UTC: per-trial visit rate over visits on or after
+-- 2025-08-13, joined to positive stock per trial, warehouse and material (NULL trial matches NULL),
+-- default 10 packages a week without recent visits, kept when cover is under 8 weeks.
+WITH visits AS (
+    SELECT trial_alias, patient, CAST(strptime(visit_date, '%Y-%m-%d') AS DATE) AS d
+    FROM patient_status_and_treatment_report WHERE visit_date IS NOT NULL
+), demand AS (
+    SELECT trial_alias, count(DISTINCT patient) AS total_patients, count(*) AS total_visits,
+           count(DISTINCT strftime(d, '%Y-%m')) AS active_months
+    FROM visits WHERE d >= DATE '2025-08-13' GROUP BY trial_alias
+), rates AS (
+    SELECT trial_alias, total_patients, CAST(total_visits AS DOUBLE) / active_months AS visits_per_month,
+           CAST(total_visits AS DOUBLE) / active_months * 2.0 / 4.33 AS rate
+    FROM demand
+), stock AS (
+    SELECT trial_alias, warehouse_name AS location, description AS material,
+           sum(CAST(actual_qty AS DECIMAL(28, 6))) AS total_stock
+    FROM complete_warehouse_inventory GROUP BY trial_alias, warehouse_name, description
+    HAVING sum(CAST(actual_qty AS DECIMAL(28, 6))) > 0
+), covered AS (
+    SELECT s.trial_alias, s.location, s.material, CAST(s.total_stock AS DOUBLE) AS stock,
+           r.total_patients, r.visits_per_month, coalesce(r.rate, 10.0) AS rate,
+           CAST(s.total_stock AS DOUBLE) / coalesce(r.rate, 10.0) AS weeks
+    FROM stock s LEFT JOIN rates r ON s.trial_alias IS NOT DISTINCT FROM r.trial_alias
+), graded AS (
+    SELECT *, CASE WHEN weeks < 2 THEN 'CRITICAL' WHEN weeks < 4 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
+    FROM covered WHERE weeks < 8
+)
+SELECT 'SHORTFALL_PREDICTION' AS alert_type, severity, trial_alias, location, material AS material_description,
+       stock AS current_quantity, rate AS weekly_consumption_rate, weeks AS weeks_until_stockout,
+       CAST(TIMESTAMP '2025-11-13 08:00:00' + to_microseconds(CAST(round(weeks * 604800000000) AS BIGINT)) AS DATE)
+           AS projected_shortage_date,
+       total_patients, visits_per_month,
+       CASE severity
+           WHEN 'CRITICAL' THEN printf('URGENT: Initiate emergency order for %s at %s - stockout in %s weeks',
+                                       coalesce(trial_alias, 'None'), coalesce(location, 'None'), printf('%.1f', weeks))
+           WHEN 'HIGH' THEN printf('Expedite regular order for %s at %s - stockout in %s weeks',
+                                   coalesce(trial_alias, 'None'), coalesce(location, 'None'), printf('%.1f', weeks))
+           ELSE printf('Plan replenishment for %s at %s - stockout in %s weeks',
+                       coalesce(trial_alias, 'None'), coalesce(location, 'None'), printf('%.1f', weeks))
+       END AS recommended_action
+FROM graded
