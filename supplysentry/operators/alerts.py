@@ -113,7 +113,8 @@ def alert_buckets(alerts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("recommended_action")).alias("alerts"),
     )
     keys = bucket_keys(alerts.sparkSession)
-    joined = F.broadcast(keys).join(grouped, ["alert_type", "severity"], "left")
+    # ``grouped`` has at most one row per bucket, six in all.
+    joined = keys.join(F.broadcast(grouped), ["alert_type", "severity"], "left")
     return joined.select(
         "alert_type",
         "severity",

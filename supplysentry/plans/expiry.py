@@ -9,6 +9,7 @@ from supplysentry.functions.dates import as_of_column, parse_iso_date
 from supplysentry.functions.measures import quantity
 from supplysentry.operators import expiry as ex
 from supplysentry.plans import SNAPSHOT_AS_OF
+from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.sources.tables import ALLOCATIONS, INVENTORY, read_table
 
@@ -86,3 +87,43 @@ def expiry_alerts(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, po
     """Lots allocated to open orders that expire within the horizon, graded with an action."""
     allocations, inventory = _inputs(spark, tables_dir)
     return ex.expiry_alerts(allocations, inventory, as_of, policy)
+
+
+_INV = "complete_warehouse_inventory"
+_ALLOC = "allocated_materials_to_orders"
+
+OPEN_ORDER_FILTER_SQL = f"SELECT * FROM {_ALLOC} WHERE {sq.OPEN_STATUS}"
+
+ALLOCATION_INVENTORY_JOIN_SQL = f"""
+SELECT a.material_component_batch AS batch_lot, a.trial_alias, a.material_description, a.order_id, a.order_status,
+       i.warehouse_name AS location, i.expiration_date AS expiry_text, i.actual_qty AS quantity
+FROM {_ALLOC} a JOIN {_INV} i ON a.material_component_batch = i.lot_number
+WHERE a.{sq.OPEN_STATUS}"""
+
+PROJECT_RENAME_SQL = f"""
+SELECT lot_number AS batch_lot, trial_alias, warehouse_name AS location, description AS material,
+       expiration_date AS expiry_text, actual_qty AS quantity
+FROM {_INV}"""
+
+EXPIRY_DATE_PARSE_SQL = f"SELECT lot_number, expiration_date, {sq.iso_date('expiration_date')} AS expiry_date FROM {_INV}"
+
+DAYS_UNTIL_EXPIRY_SQL = f"""
+WITH d AS (SELECT lot_number, {sq.iso_date('expiration_date')} AS expiry_date FROM {_INV})
+SELECT lot_number, expiry_date, {sq.days_between('expiry_date', sq.AS_OF)} AS days_until_expiry
+FROM d WHERE expiry_date IS NOT NULL"""
+
+EXPIRY_HORIZON_FILTER_SQL = f"""WITH {sq.expiry_ctes()}
+SELECT batch_lot, order_id, location, expiry_date, days_until_expiry FROM expiry"""
+
+EXPIRY_SEVERITY_SQL = f"""WITH {sq.expiry_ctes()}
+SELECT batch_lot, order_id, location, days_until_expiry, severity FROM expiry"""
+
+EXPIRY_RECOMMENDATION_SQL = f"""WITH {sq.expiry_ctes()}
+SELECT batch_lot, order_id, location, severity, recommended_action FROM expiry"""
+
+QUANTITY_CAST_SQL = f"SELECT lot_number, warehouse_name, CAST(actual_qty AS DECIMAL(28, 6)) AS quantity FROM {_INV}"
+
+EXPIRY_ALERTS_SQL = f"""WITH {sq.expiry_ctes()}
+SELECT alert_type, severity, trial_alias, location, batch_lot, material_description, expiry_date, days_until_expiry,
+       current_quantity, order_id, order_status, recommended_action
+FROM expiry"""

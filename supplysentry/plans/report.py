@@ -10,6 +10,7 @@ from supplysentry.operators import alerts as al
 from supplysentry.operators import expiry as ex
 from supplysentry.operators import shortfall as sf
 from supplysentry.plans import SNAPSHOT_AS_OF
+from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.sources.tables import MONITORING_TABLES, read_monitoring_inputs, read_table, table_profile
 
@@ -51,3 +52,18 @@ def run_id_iso_dates(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF,
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column profile of the three monitoring inputs, read by name."""
     return table_profile(spark, {name: read_table(spark, name, tables_dir) for name in MONITORING_TABLES})
+
+
+ALERTS_UNION_SQL = f"WITH {sq.union_ctes()} SELECT {sq.ALERT_COLUMNS_SQL} FROM alerts"
+
+DETAILS_JSON_SQL = f"WITH {sq.union_ctes()} SELECT alert_type, trial_alias, location, batch_lot, details FROM alerts"
+
+ALERT_SUMMARY_SQL = f"""WITH {sq.union_ctes()}
+SELECT count(*) AS total_alerts, count(*) FILTER (WHERE severity = 'CRITICAL') AS critical,
+       count(*) FILTER (WHERE severity = 'HIGH') AS high, count(*) FILTER (WHERE severity = 'MEDIUM') AS medium
+FROM alerts"""
+
+RUN_ID_ISO_DATES_SQL = f"""WITH {sq.union_ctes()}
+SELECT 'WD-' || strftime({sq.AS_OF}, '%Y-%m-%d-%H%M%S') AS run_id, strftime({sq.AS_OF}, '%Y-%m-%dT%H:%M:%S') AS run_timestamp,
+       strftime(min(expiry_date), '%Y-%m-%d') AS first_expiry, strftime(min(projected_shortage_date), '%Y-%m-%d') AS first_shortage
+FROM alerts"""

@@ -10,6 +10,7 @@ from supplysentry.functions.measures import with_default
 from supplysentry.operators import expiry as ex
 from supplysentry.operators import shortfall as sf
 from supplysentry.plans import SNAPSHOT_AS_OF
+from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.sources.tables import ALLOCATIONS, INVENTORY, VISITS, read_table
 
@@ -140,3 +141,71 @@ def null_defaults(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, po
         with_default(F.col("weekly_consumption_rate"), float(policy.default_weekly_rate)).alias("value"),
     )
     return quantities.unionByName(rates)
+
+
+_VISITS = "patient_status_and_treatment_report"
+_INV = "complete_warehouse_inventory"
+_CUTOFF = f"CAST(CAST({sq.AS_OF} AS DATE) - INTERVAL 3 MONTH AS DATE)"
+
+VISIT_LOOKBACK_FILTER_SQL = f"SELECT * FROM {_VISITS} WHERE CAST(strptime(visit_date, '%Y-%m-%d') AS DATE) >= {_CUTOFF}"
+
+VISIT_MONTH_KEY_SQL = f"""
+SELECT visit_date, CAST(strptime(visit_date, '%Y-%m-%d') AS DATE) AS visit_day,
+       strftime(CAST(strptime(visit_date, '%Y-%m-%d') AS DATE), '%Y-%m') AS month_key
+FROM {_VISITS}"""
+
+VISIT_CONSUMPTION_SQL = f"""WITH {sq.demand_ctes()}
+SELECT trial_alias, total_patients, total_visits, active_months, visits_per_month FROM demand"""
+
+VISITS_PER_MONTH_RATIO_SQL = f"""
+WITH v AS (SELECT trial_alias, CAST(strptime(visit_date, '%Y-%m-%d') AS DATE) AS d FROM {_VISITS})
+SELECT trial_alias, count(*) FILTER (WHERE d >= {_CUTOFF}) AS total_visits,
+       count(DISTINCT strftime(d, '%Y-%m')) FILTER (WHERE d >= {_CUTOFF}) AS active_months,
+       CASE WHEN count(DISTINCT strftime(d, '%Y-%m')) FILTER (WHERE d >= {_CUTOFF}) > 0
+            THEN CAST(count(*) FILTER (WHERE d >= {_CUTOFF}) AS DOUBLE)
+                 / count(DISTINCT strftime(d, '%Y-%m')) FILTER (WHERE d >= {_CUTOFF}) END AS visits_per_month
+FROM v GROUP BY trial_alias"""
+
+WEEKLY_CONSUMPTION_RATE_SQL = f"""WITH {sq.demand_ctes()}
+SELECT trial_alias, visits_per_month, visits_per_month * 2.0 AS packages_per_month, weekly_consumption_rate FROM demand"""
+
+STOCK_ON_HAND_SQL = f"""
+SELECT trial_alias, warehouse_name AS location, description AS material,
+       CAST(sum(CAST(actual_qty AS DECIMAL(28, 6))) AS DECIMAL(28, 6)) AS total_stock
+FROM {_INV} GROUP BY trial_alias, warehouse_name, description"""
+
+POSITIVE_STOCK_FILTER_SQL = f"SELECT * FROM ({STOCK_ON_HAND_SQL}) WHERE total_stock > 0"
+
+STOCK_DEMAND_LEFT_JOIN_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT s.trial_alias, s.location, s.material, CAST(s.total_stock AS DOUBLE) AS total_stock, d.total_patients,
+       d.visits_per_month, d.weekly_consumption_rate
+FROM stock_runs s LEFT JOIN demand d ON s.trial_alias IS NOT DISTINCT FROM d.trial_alias"""
+
+WEEKS_UNTIL_STOCKOUT_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT trial_alias, location, material, total_stock, weekly_consumption_rate, weeks_until_stockout FROM covered"""
+
+STOCKOUT_HORIZON_FILTER_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT trial_alias, location, material, total_stock, weekly_consumption_rate, weeks_until_stockout
+FROM covered WHERE weeks_until_stockout < 8"""
+
+SHORTFALL_SEVERITY_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT trial_alias, location, material_description AS material, weeks_until_stockout, severity FROM shortfall"""
+
+PROJECTED_SHORTAGE_DATE_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT trial_alias, location, material_description AS material, weeks_until_stockout, projected_shortage_date FROM shortfall"""
+
+SHORTFALL_RECOMMENDATION_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT trial_alias, location, material_description AS material, severity, recommended_action FROM shortfall"""
+
+SHORTFALL_PREDICTIONS_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT alert_type, severity, trial_alias, location, material_description, current_quantity, weekly_consumption_rate,
+       weeks_until_stockout, projected_shortage_date, total_patients, visits_per_month, recommended_action
+FROM shortfall"""
+
+NULL_DEFAULTS_SQL = f"""WITH {sq.shortfall_ctes()}
+SELECT 'quantity' AS kind, a.trial_alias, i.warehouse_name AS location, CAST(coalesce(i.actual_qty, 0) AS DOUBLE) AS value
+FROM allocated_materials_to_orders a JOIN {_INV} i ON a.material_component_batch = i.lot_number
+WHERE a.{sq.OPEN_STATUS}
+UNION ALL
+SELECT 'rate', s.trial_alias, s.location, coalesce(d.weekly_consumption_rate, 10.0)
+FROM stock s LEFT JOIN demand d ON s.trial_alias IS NOT DISTINCT FROM d.trial_alias"""
