@@ -140,10 +140,27 @@ def file_stamp(as_of: Column) -> Column:
     return compact_timestamp(as_of, "", "_")
 
 
-def daily_runs(start: dt.date | str, end: dt.date | str, hour: int = 8, minute: int = 0) -> Column:
-    """Array of run instants, one per day from ``start`` to ``end`` inclusive, at hour:minute UTC."""
+def daily_runs(start: dt.date | str, end: dt.date | str, hour: int = 8, minute: int = 0) -> list[dt.datetime]:
+    """Run instants, one per day from ``start`` to ``end`` inclusive, at hour:minute UTC."""
     first = to_utc_datetime(start).replace(hour=hour, minute=minute, second=0, microsecond=0)
     last = to_utc_datetime(end).replace(hour=hour, minute=minute, second=0, microsecond=0)
     if last < first:
         raise ValueError(f"end {end} is before start {start}")
-    return F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def runs_column(runs: list[dt.datetime]) -> Column:
+    """Run instants as an array literal, in ascending order."""
+    return F.array(*[F.lit(to_utc_datetime(r)) for r in sorted(runs)])
+
+
+def evenly_daily(runs: list[dt.datetime]) -> bool:
+    """True when the sorted runs are exactly one day apart."""
+    ordered = sorted(to_utc_datetime(r) for r in runs)
+    return all(b - a == dt.timedelta(days=1) for a, b in zip(ordered, ordered[1:]))
+
+
+def epoch_micros(value: dt.datetime) -> int:
+    """Microseconds since the epoch of an instant (naive values read as UTC)."""
+    delta = to_utc_datetime(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,16 +11,16 @@ from supplysentry.policy import CRITICAL, HIGH
 
 # Action texts of expiry alerts by severity; {lot} and {days} are filled per alert.
 EXPIRY_ACTIONS = {
-    "CRITICAL": "URGENT: Expedite shipment or reallocate batch %s immediately - expires in %d days",
-    "HIGH": "Plan shipment for batch %s within 2 weeks - expires in %d days",
-    "MEDIUM": "Monitor batch %s - expires in %d days",
+    "CRITICAL": "URGENT: Expedite shipment or reallocate batch {lot} immediately - expires in {days} days",
+    "HIGH": "Plan shipment for batch {lot} within 2 weeks - expires in {days} days",
+    "MEDIUM": "Monitor batch {lot} - expires in {days} days",
 }
 
-# Action texts of shortfall predictions by severity; {trial}, {location} and {weeks}.
+# Action texts of shortfall predictions by severity; {trial}, {location} and {weeks} are filled per alert.
 SHORTFALL_ACTIONS = {
-    "CRITICAL": "URGENT: Initiate emergency order for %s at %s - stockout in %s weeks",
-    "HIGH": "Expedite regular order for %s at %s - stockout in %s weeks",
-    "MEDIUM": "Plan replenishment for %s at %s - stockout in %s weeks",
+    "CRITICAL": "URGENT: Initiate emergency order for {trial} at {location} - stockout in {weeks} weeks",
+    "HIGH": "Expedite regular order for {trial} at {location} - stockout in {weeks} weeks",
+    "MEDIUM": "Plan replenishment for {trial} at {location} - stockout in {weeks} weeks",
 }
 
 _JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -34,22 +36,31 @@ def one_decimal(value: Column) -> Column:
     return F.regexp_replace(F.format_number(value, 1), ",", "")
 
 
-def _by_severity(sev: Column, texts: dict[str, str], *args: Column) -> Column:
+def fill(template: str, **values: Column) -> Column:
+    """A ``{name}`` template with each placeholder replaced by a text column (plain concatenation)."""
+    parts = re.split(r"\{(\w+)\}", template)
+    cols = [F.lit(p) if i % 2 == 0 else values[p] for i, p in enumerate(parts) if not (i % 2 == 0 and p == "")]
+    return F.concat(*cols)
+
+
+def _by_severity(sev: Column, texts: dict[str, str], **values: Column) -> Column:
     return (
-        F.when(sev == CRITICAL, F.format_string(texts["CRITICAL"], *args))
-        .when(sev == HIGH, F.format_string(texts["HIGH"], *args))
-        .otherwise(F.format_string(texts["MEDIUM"], *args))
+        F.when(sev == CRITICAL, fill(texts["CRITICAL"], **values))
+        .when(sev == HIGH, fill(texts["HIGH"], **values))
+        .otherwise(fill(texts["MEDIUM"], **values))
     )
 
 
 def expiry_action(sev: Column, lot: Column, days: Column) -> Column:
-    """Action text of an expiry alert."""
-    return _by_severity(sev, EXPIRY_ACTIONS, text_or_none(lot), days)
+    """Action text of an expiry alert; days as a plain integer."""
+    return _by_severity(sev, EXPIRY_ACTIONS, lot=text_or_none(lot), days=days.cast("string"))
 
 
 def shortfall_action(sev: Column, trial: Column, location: Column, weeks: Column) -> Column:
     """Action text of a shortfall prediction; weeks to one decimal."""
-    return _by_severity(sev, SHORTFALL_ACTIONS, text_or_none(trial), text_or_none(location), one_decimal(weeks))
+    return _by_severity(
+        sev, SHORTFALL_ACTIONS, trial=text_or_none(trial), location=text_or_none(location), weeks=one_decimal(weeks)
+    )
 
 
 def details_json(*fields: Column) -> Column:

@@ -31,13 +31,17 @@ ALERT_COLUMNS = [
 IDENTITY_COLUMNS = ["alert_type", "trial_alias", "location", "batch_lot", "material_description", "order_id"]
 
 
-def alerts_union(expiry: DataFrame, shortfall: DataFrame) -> DataFrame:
+def alerts_union(expiry: DataFrame, shortfall: DataFrame, keep_order_id: bool = False) -> DataFrame:
     """Expiry alerts then shortfall predictions in one layout, duplicates kept.
 
     Columns a kind does not have are NULL; ``details`` holds the kind's own
     details as JSON with nulls written out.  Extra columns of the inputs
     (for example a run date) are kept when both sides have them.
+    ``keep_order_id`` also keeps the expiry alert's ``order_id`` as a column
+    (NULL for shortfall predictions), for identity-based comparisons.
     """
+    order = [F.col("order_id")] if keep_order_id else []
+    no_order = [F.lit(None).cast("string").alias("order_id")] if keep_order_id else []
     shared = [c for c in expiry.columns if c in shortfall.columns and c not in ALERT_COLUMNS and c not in (
         "order_id", "order_status", "total_patients", "visits_per_month")]
     e = expiry.select(
@@ -55,6 +59,7 @@ def alerts_union(expiry: DataFrame, shortfall: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("weeks_until_stockout"),
         expiry_details(F.col("order_id"), F.col("order_status")).alias("details"),
         "recommended_action",
+        *order,
         *shared,
     )
     s = shortfall.select(
@@ -72,6 +77,7 @@ def alerts_union(expiry: DataFrame, shortfall: DataFrame) -> DataFrame:
         "weeks_until_stockout",
         shortfall_details(F.col("total_patients"), F.col("visits_per_month")).alias("details"),
         "recommended_action",
+        *no_order,
         *shared,
     )
     return e.unionByName(s)

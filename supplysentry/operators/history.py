@@ -1,13 +1,15 @@
 """Alerts of many runs in one job, and comparisons between runs.
 
-A run is identified by its instant ``as_of``; ``runs`` is an array column of
-such instants (see :func:`supplysentry.functions.dates.daily_runs`).  The
+A run is identified by its instant ``as_of``; ``runs`` is the list of run
+instants (see :func:`supplysentry.functions.dates.daily_runs`), a parameter
+whose length bounds every per-row expansion.  The
 inputs are replayed unchanged under each run's clock.
 
 Nothing is computed once per run.  Expiry: the allocation-inventory join
-runs once, and each pair is expanded only over the runs on which it alerts
-(its days to expiry only fall as the clock moves, so it alerts from its
-first alerting run on).  Demand: visits are reduced to small per-(trial,
+runs once, and each pair is expanded only over the runs on which it alerts:
+its days to expiry only fall as the clock moves, so it alerts on a suffix
+of the sorted runs, whose start is computed arithmetically for daily runs
+(a slice of the run array, no per-element lambda).  Demand: visits are reduced to small per-(trial,
 day) histograms -- visits per day, patients by their latest visit day and
 months by their latest visit day -- and each histogram row is expanded over
 the runs whose look-back window contains that day.  Summing per (trial, run)
@@ -21,7 +23,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplysentry.functions.dates import days_until, lookback_cutoff, month_key, parse_iso_date_strict, utc_date
+import datetime as dt
+
+from supplysentry.functions.dates import (
+    MICROS_PER_DAY,
+    date_start_micros,
+    days_until,
+    epoch_micros,
+    evenly_daily,
+    floor_div,
+    lookback_cutoff,
+    month_key,
+    parse_iso_date_strict,
+    runs_column,
+    utc_date,
+)
 from supplysentry.functions.grading import rank_severity, severity_rank
 from supplysentry.functions.measures import safe_ratio
 from supplysentry.operators import alerts as al
@@ -32,29 +48,47 @@ from supplysentry.policy import ALERT_TYPES, CRITICAL, DEFAULT_POLICY, HIGH, MED
 RUN_COLUMNS = ["as_of", "run_date"]
 
 
-def expiry_history(allocations: DataFrame, inventory: DataFrame, runs: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def alerting_runs(expiry_date: Column, runs: list[dt.datetime], horizon_days: int) -> Column:
+    """The runs (a suffix of the sorted ``runs``) at which a lot expiring on ``expiry_date`` is within the horizon.
+
+    days_until_expiry > horizon exactly when the run instant is at or before
+    expiry 00:00 UTC minus (horizon + 1) days; those runs come first.
+    """
+    ordered = sorted(runs)
+    n = len(ordered)
+    array = runs_column(ordered)
+    threshold = date_start_micros(expiry_date) - F.lit((horizon_days + 1) * MICROS_PER_DAY)
+    if evenly_daily(ordered):
+        before = floor_div(threshold - F.lit(epoch_micros(ordered[0])), MICROS_PER_DAY) + 1
+        skipped = F.greatest(F.lit(0), F.least(F.lit(n), before)).cast("int")
+    else:
+        skipped = F.size(F.filter(array, lambda t: F.unix_micros(t) <= threshold))
+    return F.slice(array, skipped + 1, F.lit(n) - skipped)
+
+
+def expiry_history(allocations: DataFrame, inventory: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Expiry alerts of every run in ``runs``, with ``as_of`` and ``run_date`` columns."""
     horizon = policy.expiry_horizon_days
     dated = ex.dated_inventory(inventory)
     # A row alerts on some run exactly when it alerts on the latest one.
-    lots = dated.where(days_until(F.col("expiry_date"), F.array_max(runs)) <= horizon)
+    lots = dated.where(days_until(F.col("expiry_date"), F.lit(max(runs))) <= horizon)
     pairs = ex.allocated_lots(ex.open_orders(allocations, policy), lots)
-    alerting_runs = F.filter(runs, lambda t: days_until(F.col("expiry_date"), t) <= horizon)
     per_run = (
-        pairs.withColumn("as_of", F.explode(alerting_runs))
+        pairs.withColumn("as_of", F.explode(alerting_runs(F.col("expiry_date"), runs, horizon)))
         .withColumn("days_until_expiry", days_until(F.col("expiry_date"), F.col("as_of")))
         .withColumn("run_date", utc_date(F.col("as_of")))
     )
     return ex.score_expiry(per_run, policy).select(*ex.EXPIRY_ALERT_COLUMNS, *RUN_COLUMNS)
 
 
-def demand_history(visits: DataFrame, runs: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def demand_history(visits: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per trial and run: total_patients, total_visits, active_months, visits_per_month and the weekly rate.
 
     Exactly :func:`supplysentry.operators.shortfall.trial_demand` at each run.
     """
     months = policy.lookback_months
-    earliest = F.array_min(F.transform(runs, lambda t: lookback_cutoff(t, months)))
+    earliest = lookback_cutoff(F.lit(min(runs)), months)
+    run_array = runs_column(runs)
     dated = visits.select(
         "trial_alias", "patient", parse_iso_date_strict(F.col("visit_date"), "visit_date").alias("visit_day")
     ).where(F.col("visit_day") >= earliest)
@@ -79,7 +113,8 @@ def demand_history(visits: DataFrame, runs: Column, policy: Policy = DEFAULT_POL
         .unionByName(by_patient.select("trial_alias", "visit_day", zero.alias("visits"), "patients", zero.alias("months")))
         .unionByName(by_month.select("trial_alias", "visit_day", zero.alias("visits"), zero.alias("patients"), "months"))
     )
-    covering_runs = F.filter(runs, lambda t: F.col("visit_day") >= lookback_cutoff(t, months))
+    # Histogram rows are per (trial, day), few enough for a per-element filter.
+    covering_runs = F.filter(run_array, lambda t: F.col("visit_day") >= lookback_cutoff(t, months))
     per_run = (
         histogram.withColumn("as_of", F.explode(covering_runs))
         .groupBy("trial_alias", "as_of")
@@ -93,7 +128,7 @@ def demand_history(visits: DataFrame, runs: Column, policy: Policy = DEFAULT_POL
     return sf.with_weekly_rate(per_run, policy)
 
 
-def shortfall_history(visits: DataFrame, inventory: DataFrame, runs: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def shortfall_history(visits: DataFrame, inventory: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Shortfall predictions of every run in ``runs``, with ``as_of`` and ``run_date`` columns."""
     demand = demand_history(visits, runs, policy).select(
         F.col("trial_alias").alias("_trial"),
@@ -102,7 +137,7 @@ def shortfall_history(visits: DataFrame, inventory: DataFrame, runs: Column, pol
         "visits_per_month",
         "weekly_consumption_rate",
     )
-    stock = sf.in_stock(sf.stock_on_hand(inventory)).withColumn("as_of", F.explode(runs))
+    stock = sf.in_stock(sf.stock_on_hand(inventory)).withColumn("as_of", F.explode(runs_column(runs)))
     joined = stock.join(
         demand,
         stock["trial_alias"].eqNullSafe(demand["_trial"]) & (stock["as_of"] == demand["_as_of"]),
@@ -122,17 +157,21 @@ def shortfall_history(visits: DataFrame, inventory: DataFrame, runs: Column, pol
     return scored.select(*sf.SHORTFALL_COLUMNS, *RUN_COLUMNS)
 
 
-def alert_history(allocations: DataFrame, inventory: DataFrame, visits: DataFrame, runs: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Both detectors at every run, in the findings layout plus ``as_of`` and ``run_date``."""
+def alert_history(
+    allocations: DataFrame, inventory: DataFrame, visits: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Both detectors at every run, in the findings layout plus ``order_id``, ``as_of`` and ``run_date``."""
     return al.alerts_union(
         expiry_history(allocations, inventory, runs, policy),
         shortfall_history(visits, inventory, runs, policy),
+        keep_order_id=True,
     )
 
 
 def with_identity(alerts: DataFrame) -> DataFrame:
-    """Add ``order_id`` (from details) and ``severity_rank`` for identity-based comparisons."""
-    return al.with_order_id(alerts).withColumn("severity_rank", severity_rank(F.col("severity")))
+    """Ensure ``order_id`` (taken from details when absent) and add ``severity_rank``."""
+    with_order = alerts if "order_id" in alerts.columns else al.with_order_id(alerts)
+    return with_order.withColumn("severity_rank", severity_rank(F.col("severity")))
 
 
 def first_seen(history: DataFrame) -> DataFrame:

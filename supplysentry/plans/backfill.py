@@ -64,7 +64,7 @@ def backfill_findings(
             break
         batch = todo[i : i + days_per_job]
         runs = [dt.datetime.combine(d, dt.time(hour, minute), dt.timezone.utc) for d in batch]
-        alerts = hi.alert_history(inputs.allocations, inputs.inventory, inputs.visits, F.array(*[F.lit(r) for r in runs]), policy)
+        alerts = hi.alert_history(inputs.allocations, inputs.inventory, inputs.visits, runs, policy)
         rows = findings_rows(alerts, F.col("as_of"))
         observed = Observation(unique_name(f"backfill_{n}"))
         per_day = [F.count_if(F.col("run_date") == F.lit(d)).alias(d.isoformat()) for d in batch]

@@ -17,7 +17,7 @@ from supplysentry.sources.tables import read_monitoring_inputs
 
 
 def history_alerts(spark: SparkSession, tables_dir: str, runs, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Both detectors at every run instant of the array column ``runs``."""
+    """Both detectors at every run instant of ``runs``."""
     inputs = read_monitoring_inputs(spark, tables_dir)
     return hi.alert_history(inputs.allocations, inputs.inventory, inputs.visits, runs, policy)
 
@@ -50,7 +50,7 @@ def new_and_resolved_alerts(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT
     current_dt = to_utc_datetime(as_of)
     previous_dt = current_dt - dt.timedelta(days=1)
     current, previous = as_of_column(current_dt), as_of_column(previous_dt)
-    history = history_alerts(spark, tables_dir, F.array(previous, current), policy)
+    history = history_alerts(spark, tables_dir, [previous_dt, current_dt], policy)
     return hi.new_and_resolved(history, previous, current)
 
 

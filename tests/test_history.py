@@ -27,7 +27,7 @@ def test_each_day_equals_a_single_run(spark):
     for day in range(8, 21):
         as_of = dt.datetime(2025, 11, day, 8, tzinfo=dt.timezone.utc)
         single = al.alerts_union(ex.expiry_alerts(a, i, as_of), sf.shortfall_predictions(v, i, as_of))
-        same_day = history.where(F.col("run_date") == as_of.date()).drop("as_of", "run_date")
+        same_day = history.where(F.col("run_date") == as_of.date()).drop("as_of", "run_date", "order_id")
         assert single.exceptAll(same_day).count() == 0 and same_day.exceptAll(single).count() == 0, day
 
 
