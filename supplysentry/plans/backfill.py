@@ -45,7 +45,7 @@ def backfill_findings(
     end_date,
     hour: int = 8,
     minute: int = 0,
-    days_per_job: int = 7,
+    days_per_job: int = 10,
     policy: Policy = DEFAULT_POLICY,
     max_jobs: int | None = None,
 ) -> list[dt.date]:
@@ -90,7 +90,7 @@ def findings_daily_backfill(
     start_date=HISTORY_START,
     end_date=HISTORY_END,
     work_dir: str | None = None,
-    days_per_job: int = 7,
+    days_per_job: int = 10,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Backfill daily runs into a findings table under ``work_dir``; rows per day, type and severity."""
