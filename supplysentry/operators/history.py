@@ -89,34 +89,41 @@ def demand_history(visits: DataFrame, runs: list[dt.datetime], policy: Policy =
     months = policy.lookback_months
     earliest = lookback_cutoff(F.lit(min(runs)), months)
     run_array = runs_column(runs)
-    dated = visits.select(
-        "trial_alias", "patient", parse_iso_date_strict(F.col("visit_date"), "visit_date").alias("visit_day")
-    ).where(F.col("visit_day") >= earliest)
-
-    by_day = dated.groupBy("trial_alias", "visit_day").agg(F.count(F.lit(1)).alias("visits"))
-    by_patient = (
-        dated.where(F.col("patient").isNotNull())
-        .groupBy("trial_alias", "patient")
-        .agg(F.max("visit_day").alias("visit_day"))
-        .groupBy("trial_alias", "visit_day")
-        .agg(F.count(F.lit(1)).alias("patients"))
+    day = parse_iso_date_strict(F.col("visit_date"), "visit_date")
+    dated = visits.select("trial_alias", "patient", day.alias("visit_day"), month_key(day).alias("_month")).where(
+        F.col("visit_day") >= earliest
     )
-    by_month = (
-        dated.groupBy("trial_alias", month_key(F.col("visit_day")).alias("_month"))
-        .agg(F.max("visit_day").alias("visit_day"))
-        .groupBy("trial_alias", "visit_day")
-        .agg(F.count(F.lit(1)).alias("months"))
+    # One scan, one shuffle: visits per (trial, day), latest day per (trial, patient)
+    # and per (trial, month), told apart by grouping id.
+    sets = dated.groupingSets(
+        [["trial_alias", "visit_day"], ["trial_alias", "patient"], ["trial_alias", "_month"]],
+        "trial_alias",
+        "visit_day",
+        "patient",
+        "_month",
+    ).agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(dated["visit_day"]).alias("_latest"),
     )
-    zero = F.lit(0).cast("long")
-    histogram = (
-        by_day.select("trial_alias", "visit_day", "visits", zero.alias("patients"), zero.alias("months"))
-        .unionByName(by_patient.select("trial_alias", "visit_day", zero.alias("visits"), "patients", zero.alias("months")))
-        .unionByName(by_month.select("trial_alias", "visit_day", zero.alias("visits"), zero.alias("patients"), "months"))
+    # grouping ids over (trial_alias, visit_day, patient, _month): a set's own columns are bits 0.
+    day_set, patient_set, month_set = 0b0011, 0b0101, 0b0110
+    gid = F.col("_gid")
+    histogram = sets.where(
+        (gid == day_set) | (gid == month_set) | ((gid == patient_set) & F.col("patient").isNotNull())
+    ).select(
+        "trial_alias",
+        F.when(gid == day_set, F.col("visit_day")).otherwise(F.col("_latest")).alias("visit_day"),
+        F.when(gid == day_set, F.col("_rows")).otherwise(F.lit(0)).cast("long").alias("visits"),
+        (gid == patient_set).cast("long").alias("patients"),
+        (gid == month_set).cast("long").alias("months"),
     )
     # Histogram rows are per (trial, day), few enough for a per-element filter.
     covering_runs = F.filter(run_array, lambda t: F.col("visit_day") >= lookback_cutoff(t, months))
     per_run = (
-        histogram.withColumn("as_of", F.explode(covering_runs))
+        histogram.groupBy("trial_alias", "visit_day")
+        .agg(F.sum("visits").alias("visits"), F.sum("patients").alias("patients"), F.sum("months").alias("months"))
+        .withColumn("as_of", F.explode(covering_runs))
         .groupBy("trial_alias", "as_of")
         .agg(
             F.sum("patients").alias("total_patients"),
