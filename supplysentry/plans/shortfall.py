@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from supplysentry.functions.dates import add_weeks_date, as_of_column
 from supplysentry.functions.measures import with_default
 from supplysentry.operators import expiry as ex
+from supplysentry.operators.enrollment import enrollment_shortfall
 from supplysentry.operators import shortfall as sf
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
-from supplysentry.sources.tables import ALLOCATIONS, INVENTORY, VISITS, read_table
+from supplysentry.sources.tables import ALLOCATIONS, ENROLLMENT, INVENTORY, VISITS, read_table
 
 _GROUP = ["trial_alias", "location", "material"]
 
@@ -209,3 +210,8 @@ WHERE a.{sq.OPEN_STATUS}
 UNION ALL
 SELECT 'rate', s.trial_alias, s.location, coalesce(d.weekly_consumption_rate, 10.0)
 FROM stock s LEFT JOIN demand d ON s.trial_alias IS NOT DISTINCT FROM d.trial_alias"""
+
+
+def enrollment_based_demand(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stock-outs within the horizon with demand from recent enrollment rates instead of visits."""
+    return enrollment_shortfall(read_table(spark, ENROLLMENT, tables_dir), _inventory(spark, tables_dir), as_of, policy)
