@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from supplysentry.functions.dates import as_of_column, parse_iso_date
 from supplysentry.functions.measures import quantity
 from supplysentry.operators import expiry as ex
+from supplysentry.operators import logistics as lg
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
-from supplysentry.sources.tables import ALLOCATIONS, INVENTORY, read_table
+from supplysentry.sources.tables import ALLOCATIONS, ENROLLMENT, INVENTORY, ORDERS, SHIPPING_TIMELINES, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -127,3 +128,36 @@ EXPIRY_ALERTS_SQL = f"""WITH {sq.expiry_ctes()}
 SELECT alert_type, severity, trial_alias, location, batch_lot, material_description, expiry_date, days_until_expiry,
        current_quantity, order_id, order_status, recommended_action
 FROM expiry"""
+
+
+def shipping_lead_time_check(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Whether each expiring allocated lot can still reach its destination country before it expires."""
+    return lg.shipping_lead_time_check(
+        read_table(spark, ALLOCATIONS, tables_dir),
+        read_table(spark, INVENTORY, tables_dir),
+        read_table(spark, ORDERS, tables_dir),
+        read_table(spark, ENROLLMENT, tables_dir),
+        read_table(spark, SHIPPING_TIMELINES, tables_dir),
+        as_of,
+        policy,
+    )
+
+
+SHIPPING_LEAD_TIME_CHECK_SQL = f"""WITH {sq.expiry_ctes()},
+sites AS (SELECT order_number, min(site_id) AS site_id FROM distribution_order_report GROUP BY order_number),
+countries AS (SELECT site, min(country) AS destination_country FROM enrollment_rate_report GROUP BY site),
+lanes AS (
+    SELECT country_name, ip_helper, TRY_CAST(regexp_extract(ip_timeline, '^\\s*([0-9]+)\\s*days?\\s*$', 1) AS INTEGER) AS days
+    FROM ip_shipping_timelines_report
+), best AS (
+    SELECT country_name, min(days) AS lead_days, min(ip_helper) FILTER (WHERE days = md) AS fastest_lane
+    FROM (SELECT *, min(days) OVER (PARTITION BY country_name) AS md FROM lanes WHERE days IS NOT NULL)
+    GROUP BY country_name
+)
+SELECT e.order_id, e.batch_lot, e.location, e.expiry_date, e.days_until_expiry, e.severity, s.site_id,
+       c.destination_country, b.fastest_lane, b.lead_days, e.days_until_expiry - b.lead_days AS margin_days,
+       e.days_until_expiry - b.lead_days >= 0 AS reachable
+FROM expiry e
+LEFT JOIN sites s ON e.order_id = s.order_number
+LEFT JOIN countries c ON s.site_id = c.site
+LEFT JOIN best b ON c.destination_country = b.country_name"""

@@ -17,6 +17,7 @@ PAIRS = [
     (expiry.expiry_severity, expiry.EXPIRY_SEVERITY_SQL),
     (expiry.expiry_recommendation, expiry.EXPIRY_RECOMMENDATION_SQL),
     (expiry.quantity_cast, expiry.QUANTITY_CAST_SQL),
+    (expiry.shipping_lead_time_check, expiry.SHIPPING_LEAD_TIME_CHECK_SQL),
     (shortfall.shortfall_predictions, shortfall.SHORTFALL_PREDICTIONS_SQL),
     (shortfall.visit_lookback_filter, shortfall.VISIT_LOOKBACK_FILTER_SQL),
     (shortfall.visit_month_key, shortfall.VISIT_MONTH_KEY_SQL),
