@@ -15,16 +15,18 @@ from supplysentry.operators import expiry as ex
 from supplysentry.policy import DEFAULT_POLICY, Policy
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a batch write to ``path`` finished (its success marker exists)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
 def expiring_lots_table(spark: SparkSession, inventory: DataFrame, path: str, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Inventory rows that can alert at ``as_of``, written once to ``path`` and read back."""
-    if not _exists(spark, path):
+    """Inventory rows that can alert at ``as_of``, written once to ``path`` (rewritten if a write was cut off) and read back."""
+    if not committed(spark, path):
         lots = ex.expiring_inventory(inventory, as_of_column(as_of), policy)
-        lots.select("lot_number", "warehouse_name", "expiration_date", "actual_qty", "expiry_date", "days_until_expiry").write.parquet(path)
+        columns = ["lot_number", "warehouse_name", "expiration_date", "actual_qty", "expiry_date", "days_until_expiry"]
+        lots.select(*columns).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

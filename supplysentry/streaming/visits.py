@@ -19,6 +19,7 @@ from supplysentry.functions.dates import as_of_column, lookback_cutoff
 from supplysentry.functions.measures import safe_ratio
 from supplysentry.operators import shortfall as sf
 from supplysentry.policy import DEFAULT_POLICY, Policy
+from supplysentry.streaming.expiry import committed
 from supplysentry.streaming.results import DELETED, VersionedTable
 
 VISIT, PATIENT, MONTH = "V", "P", "M"
@@ -162,9 +163,8 @@ def run_shortfall_stream(
     longer alert.
     """
     stock_path = f"{root}/stock"
-    p = spark._jvm.org.apache.hadoop.fs.Path(stock_path)
-    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
-        sf.in_stock(sf.stock_on_hand(inventory)).write.parquet(stock_path)
+    if not committed(spark, stock_path):
+        sf.in_stock(sf.stock_on_hand(inventory)).write.mode("overwrite").parquet(stock_path)
     stock = spark.read.parquet(stock_path)
     demand = VersionedTable(spark, f"{root}/consumption", ["trial_alias"], CONSUMPTION_SCHEMA)
     predictions = VersionedTable(spark, f"{root}/predictions", PREDICTION_KEYS, PREDICTION_SCHEMA)
