@@ -8,6 +8,7 @@ stop the others.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,33 +73,45 @@ def list_extracts(spark: SparkSession, directory: str) -> list[ExtractFile]:
     return sorted(files, key=lambda f: f.name)
 
 
-def load_directory(spark: SparkSession, directory: str, database: str | None = None, if_exists: str = "replace") -> DataFrame:
+def _load_one(spark: SparkSession, f: ExtractFile, qualified: str, if_exists: str) -> tuple[int, str | None]:
+    try:
+        count = load_table(read_csv(spark, f.path), qualified, if_exists)
+    except Exception as exc:  # a bad file does not stop the rest
+        return -1, str(exc).splitlines()[0][:500]
+    return count, None if count >= 0 else "write failed"
+
+
+def load_directory(
+    spark: SparkSession, directory: str, database: str | None = None, if_exists: str = "replace", parallel_files: int = 4
+) -> DataFrame:
     """Load every extract in ``directory`` into ``database``; one manifest row per file.
 
-    A zero-byte file fails; so does a file whose table name was already taken
-    by an earlier file of the same directory.
+    A zero-byte file fails; so does a file whose table name an earlier file
+    (in name order) already claims.  Up to ``parallel_files`` files load at
+    once, each as its own distributed job.
     """
-    rows = []
-    taken: set[str] = set()
+    outcome: dict[str, tuple] = {}
+    todo: list[tuple[ExtractFile, str]] = []
+    claimed: set[str] = set()
     for f in list_extracts(spark, directory):
         table = table_name_for(f.name)
-        qualified = f"{database}.{table}" if database else table
         if f.size == 0:
-            rows.append((f.name, table, False, None, "empty file"))
-            continue
-        if table in taken:
-            rows.append((f.name, table, False, None, "table name already loaded from another file"))
-            continue
-        try:
-            count = load_table(read_csv(spark, f.path), qualified, if_exists)
-            error = None if count >= 0 else "write failed"
-        except Exception as exc:  # a bad file does not stop the rest
-            count, error = -1, str(exc).splitlines()[0][:500]
-        loaded = count >= 0
-        if loaded:
-            taken.add(table)
-        rows.append((f.name, table, loaded, count if loaded else None, error))
-    return spark.createDataFrame(rows, MANIFEST_DDL)
+            outcome[f.name] = (f.name, table, False, None, "empty file")
+        elif table in claimed:
+            outcome[f.name] = (f.name, table, False, None, "table name already taken by another file")
+        else:
+            claimed.add(table)
+            todo.append((f, table))
+
+    def load(item: tuple[ExtractFile, str]) -> tuple:
+        f, table = item
+        count, error = _load_one(spark, f, f"{database}.{table}" if database else table, if_exists)
+        return (f.name, table, count >= 0, count if count >= 0 else None, error)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
+        for row in pool.map(load, todo):
+            outcome[row[0]] = row
+    return spark.createDataFrame([outcome[name] for name in sorted(outcome)], MANIFEST_DDL)
 
 
 def load_summary(manifest: DataFrame) -> DataFrame:
