@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplysentry.functions.dates import to_utc_datetime
+from supplysentry.functions.dates import as_of_column, to_utc_datetime
 from supplysentry.operators import history as hi
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.plans.report import run_alerts
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.session import scratch_path
-from supplysentry.sinks.findings import FINDINGS_COLUMNS, read_findings, save_findings
+from supplysentry.sinks.findings import FINDINGS_COLUMNS, ensure_findings_table, findings_rows, read_findings, save_findings
 from supplysentry.sinks.payload import read_payload_summary, write_payload
 
 
@@ -91,3 +92,24 @@ def payload_json_write(
     root = work_dir or scratch_path(spark, "payload")
     path = write_payload(run_alerts(spark, tables_dir, as_of, policy), root, as_of, prefix)
     return read_payload_summary(spark, path)
+
+
+def findings_table_create(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, work_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Create the findings catalog table in a fresh database, append the run at ``as_of`` through it, and describe it.
+
+    One row: table name, whether the catalog has it, its column count, rows and runs.
+    """
+    root = work_dir or scratch_path(spark, "findings-table")
+    database = f"findings_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/db'")
+    name = f"{database}.watchdog_findings"
+    exists = ensure_findings_table(spark, name, f"{root}/findings")
+    findings_rows(run_alerts(spark, tables_dir, as_of, policy), as_of_column(as_of)).write.insertInto(name)
+    table = spark.table(name)
+    return table.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("run_timestamp").alias("runs")).select(
+        F.lit(name).alias("table_name"),
+        F.lit(exists).alias("table_exists"),
+        F.lit(len(table.columns)).cast("int").alias("column_count"),
+        "rows",
+        "runs",
+    )

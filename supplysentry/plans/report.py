@@ -12,6 +12,7 @@ from supplysentry.operators import shortfall as sf
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
+from supplysentry.sinks.payload import payload_lines
 from supplysentry.sources.tables import MONITORING_TABLES, read_monitoring_inputs, read_table, table_profile
 
 
@@ -49,6 +50,12 @@ def run_id_iso_dates(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF,
     return al.run_header(run_alerts(spark, tables_dir, as_of, policy), as_of)
 
 
+def alert_payload(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The run's payload document as ordered text fragments; sorted and concatenated they are the JSON object."""
+    lines = payload_lines(run_alerts(spark, tables_dir, as_of, policy), as_of)
+    return lines.orderBy("section", "element", "chunk").select("section", "line")
+
+
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column profile of the three monitoring inputs, read by name."""
     return table_profile(spark, {name: read_table(spark, name, tables_dir) for name in MONITORING_TABLES})

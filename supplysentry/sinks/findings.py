@@ -44,6 +44,18 @@ FINDINGS_DDL = """
 
 FINDINGS_COLUMNS = [line.strip().split()[0] for line in FINDINGS_DDL.strip().splitlines()]
 
+# Column defaults of the catalog table, for rows inserted without them.
+FINDINGS_DEFAULTS = {"email_sent": "false", "acknowledged": "false", "created_at": "current_timestamp()"}
+
+
+def _ddl_with_defaults() -> str:
+    lines = []
+    for line in FINDINGS_DDL.strip().splitlines():
+        name = line.strip().split()[0]
+        body = line.strip().rstrip(",")
+        lines.append(f"{body} DEFAULT {FINDINGS_DEFAULTS[name]}" if name in FINDINGS_DEFAULTS else body)
+    return ",\n    ".join(lines)
+
 
 def findings_rows(alerts: DataFrame, as_of: Column) -> DataFrame:
     """Alerts in the findings layout with the run columns and the column defaults filled in.
@@ -72,7 +84,7 @@ def findings_rows(alerts: DataFrame, as_of: Column) -> DataFrame:
 def ensure_findings_table(spark: SparkSession, name: str, location: str) -> bool:
     """Create the findings table ``name`` over ``location`` if it does not exist; True when it exists after."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({FINDINGS_DDL}) USING parquet PARTITIONED BY (run_date) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_with_defaults()}) USING parquet PARTITIONED BY (run_date) LOCATION '{location}'"
     )
     return spark.catalog.tableExists(name)
 

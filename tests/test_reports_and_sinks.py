@@ -113,3 +113,19 @@ def test_monitoring_cycle_reports_what_it_wrote(spark, workdir):
     r = cycle.monitoring_cycle(spark, tables, AS_OF, os.path.join(workdir, "run")).collect()[0]
     assert r.saved == r.total_alerts == r.expiry_count + r.shortfall_count == 2
     assert (r.critical, r.high, r.medium) == (2, 0, 0)
+
+
+def test_findings_catalog_table_has_defaults(spark, workdir):
+    from supplysentry.functions.dates import as_of_column
+    from supplysentry.sinks.findings import FINDINGS_COLUMNS, ensure_findings_table, findings_rows
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS findings_test_db LOCATION '{workdir}/db'")
+    name = "findings_test_db.watchdog_findings"
+    assert ensure_findings_table(spark, name, f"{workdir}/findings")
+    assert ensure_findings_table(spark, name, f"{workdir}/findings")
+    assert spark.table(name).columns == FINDINGS_COLUMNS
+    findings_rows(sample(spark), as_of_column(AS_OF)).write.insertInto(name)
+    spark.sql(f"INSERT INTO {name} (id, run_timestamp, alert_type, run_date) VALUES ('x', TIMESTAMP'2025-01-01 00:00:00', 'EXPIRY_ALERT', DATE'2025-01-01')")
+    row = spark.table(name).where("id = 'x'").collect()[0]
+    assert row.email_sent is False and row.acknowledged is False and row.created_at is not None
+    assert spark.table(name).count() == sample(spark).count() + 1
