@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplysentry.functions.dates import as_of_column
 from supplysentry.operators import alerts as al

@@ -43,8 +43,6 @@ def test_escalations_and_first_seen(spark):
 
 def test_backfill_resumes_without_repeating_days(spark, workdir):
     a, i, v = inputs(spark)
-    tables = write_tables(spark, os.path.join(workdir, "tables"))
-    del tables
     folder = os.path.join(workdir, "in")
     write_tables(spark, folder, [tuple(r) for r in a.collect()], [tuple(r) for r in i.collect()], [tuple(r) for r in v.collect()])
     data = read_monitoring_inputs(spark, folder)

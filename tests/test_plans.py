@@ -23,5 +23,9 @@ def test_no_python_udf_or_cartesian(spark, job):
 
 def test_open_status_filter_and_columns_reach_the_scan(spark):
     text = plan_text(expiry.expiry_alerts(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [In(order_status" in text or "PushedFilters: [IsNotNull(order_status), In(order_status" in text
-    assert "allocated_qty" not in text.split("ReadSchema")[1] if "ReadSchema" in text else True
+    assert "In(order_status, [Created,In Progress,Released])" in text
+    schemas = [part.split("\n")[0] for part in text.split("ReadSchema: ")[1:]]
+    allocation_scan = [s for s in schemas if "material_component_batch" in s]
+    assert allocation_scan and all("allocated_qty" not in s for s in allocation_scan)
+    inventory_scan = [s for s in schemas if "lot_number" in s]
+    assert inventory_scan and all("package_status" not in s and "wh_lpn_number" not in s for s in inventory_scan)
