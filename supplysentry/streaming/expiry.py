@@ -8,6 +8,8 @@ sink, whose commit log makes the append exactly once across restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplysentry.functions.dates import as_of_column
@@ -21,13 +23,30 @@ def committed(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def expiring_lots_table(spark: SparkSession, inventory: DataFrame, path: str, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Inventory rows that can alert at ``as_of``, written once to ``path`` (rewritten if a write was cut off) and read back."""
-    if not committed(spark, path):
-        lots = ex.expiring_inventory(inventory, as_of_column(as_of), policy)
-        columns = ["lot_number", "warehouse_name", "expiration_date", "actual_qty", "expiry_date", "days_until_expiry"]
-        lots.select(*columns).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def stored_once(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written once under ``folder`` as ``name-<id>`` and read back; a later start reuses a finished copy.
+
+    A copy whose write was cut off is left alone and a new one is written,
+    so nothing is ever deleted.
+    """
+    jvm = spark._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(base):
+        copies = sorted(s.getPath().toString() for s in fs.listStatus(base) if s.getPath().getName().startswith(f"{name}-"))
+        for copy in copies:
+            if committed(spark, copy):
+                return spark.read.parquet(copy)
+    target = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def expiring_lots_table(spark: SparkSession, inventory: DataFrame, folder: str, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Inventory rows that can alert at ``as_of``, stored once under ``folder`` and read back."""
+    lots = ex.expiring_inventory(inventory, as_of_column(as_of), policy)
+    columns = ["lot_number", "warehouse_name", "expiration_date", "actual_qty", "expiry_date", "days_until_expiry"]
+    return stored_once(spark, lots.select(*columns), folder, "expiring_inventory")
 
 
 def run_expiry_stream(
@@ -44,7 +63,7 @@ def run_expiry_stream(
     available input is consumed and can be started again on the same
     ``root`` to continue where it stopped.
     """
-    lots = expiring_lots_table(spark, inventory, f"{root}/expiring_inventory", as_of, policy)
+    lots = expiring_lots_table(spark, inventory, f"{root}/static", as_of, policy)
     pairs = ex.allocated_lots(ex.open_orders(allocations, policy), lots)
     alerts = ex.score_expiry(pairs, policy).select(*ex.EXPIRY_ALERT_COLUMNS)
     query = (

@@ -19,7 +19,7 @@ from supplysentry.functions.dates import as_of_column, lookback_cutoff
 from supplysentry.functions.measures import safe_ratio
 from supplysentry.operators import shortfall as sf
 from supplysentry.policy import DEFAULT_POLICY, Policy
-from supplysentry.streaming.expiry import committed
+from supplysentry.streaming.expiry import stored_once
 from supplysentry.streaming.results import DELETED, VersionedTable
 
 VISIT, PATIENT, MONTH = "V", "P", "M"
@@ -162,10 +162,7 @@ def run_shortfall_stream(
     of trials whose demand changed, writing deletions for groups that no
     longer alert.
     """
-    stock_path = f"{root}/stock"
-    if not committed(spark, stock_path):
-        sf.in_stock(sf.stock_on_hand(inventory)).write.mode("overwrite").parquet(stock_path)
-    stock = spark.read.parquet(stock_path)
+    stock = stored_once(spark, sf.in_stock(sf.stock_on_hand(inventory)), f"{root}/static", "stock")
     demand = VersionedTable(spark, f"{root}/consumption", ["trial_alias"], CONSUMPTION_SCHEMA)
     predictions = VersionedTable(spark, f"{root}/predictions", PREDICTION_KEYS, PREDICTION_SCHEMA)
     no_visits = stock.select("trial_alias").distinct().select(

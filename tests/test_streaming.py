@@ -98,3 +98,15 @@ def test_expiry_stream_exactly_once_across_restart(spark, workdir):
     out = sx.run_expiry_stream(spark, stream_of(spark, landing, ALLOCATION_DDL), i, root, AS_OF)
     a, _, _ = frames(spark, allocs)
     assert same(out, ex.expiry_alerts(a, i, AS_OF))
+
+
+def test_unfinished_static_copy_is_left_alone(spark, workdir):
+    folder = os.path.join(workdir, "static")
+    partial = os.path.join(folder, "stock-unfinished")
+    os.makedirs(partial)
+    open(os.path.join(partial, "part-0.parquet"), "wb").close()  # made up: a write cut off before its marker
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    first = sx.stored_once(spark, df, folder, "stock")
+    assert first.count() == 2 and os.path.exists(partial)
+    again = sx.stored_once(spark, spark.createDataFrame([(9,)], "k int"), folder, "stock")
+    assert sorted(r.k for r in again.collect()) == [1, 2]
