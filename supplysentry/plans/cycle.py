@@ -102,7 +102,7 @@ def findings_table_create(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_A
     root = work_dir or scratch_path(spark, "findings-table")
     database = f"findings_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/db'")
-    name = f"{database}.watchdog_findings"
+    name = f"{database}.supply_findings"
     exists = ensure_findings_table(spark, name, f"{root}/findings")
     findings_rows(run_alerts(spark, tables_dir, as_of, policy), as_of_column(as_of)).write.insertInto(name)
     table = spark.table(name)

@@ -120,7 +120,7 @@ def test_findings_catalog_table_has_defaults(spark, workdir):
     from supplysentry.sinks.findings import FINDINGS_COLUMNS, ensure_findings_table, findings_rows
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS findings_test_db LOCATION '{workdir}/db'")
-    name = "findings_test_db.watchdog_findings"
+    name = "findings_test_db.supply_findings"
     assert ensure_findings_table(spark, name, f"{workdir}/findings")
     assert ensure_findings_table(spark, name, f"{workdir}/findings")
     assert spark.table(name).columns == FINDINGS_COLUMNS
