@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplysentry.llm import boilerplate, mixing, pieces, simhash, toxicity
+from supplysentry.llm import boilerplate, mixing, pieces, piecewise_hash, simhash, token_prefixes, toxicity
 from supplysentry.sources.tables import read_table
 
 DOCUMENTS, LABELS = "documents", "labels"
 # File names in the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer_path(file_name: str) -> str:
@@ -20,6 +21,19 @@ def tokenizer_path(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
 
 
+def piecewise_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited version and to the next document."""
+    return piecewise_hash.compare_with_edits(read_table(spark, DOCUMENTS, tables_dir))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    docs = read_table(spark, DOCUMENTS, tables_dir)
+    counted = token_prefixes.token_prefixes(docs, vocabulary_path or tokenizer_path(BYTE_VOCABULARY))
+    tokens = token_prefixes.token_count()
+    return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > limit).alias("over_limit"))
+
+
 def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with weighted sources takes from every document."""
     return mixing.mix(read_table(spark, DOCUMENTS, tables_dir))
