@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplysentry.llm import boilerplate, mixing, pieces, piecewise_hash, simhash, token_prefixes, toxicity
+from supplysentry.llm import boilerplate, context_tree, mixing, neighbour_graph, pieces, piecewise_hash, simhash, token_prefixes, toxicity
 from supplysentry.sources.tables import read_table
 
-DOCUMENTS, LABELS = "documents", "labels"
+DOCUMENTS, LABELS, EMBEDDINGS = "documents", "labels", "embeddings"
 # File names in the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -59,3 +59,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that ten or more sources share."""
     return boilerplate.line_deduplicated(read_table(spark, DOCUMENTS, tables_dir), min_sites=10)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them (by CRC-32 of the id) teaches nothing."""
+    teaches = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return context_tree.score_texts(read_table(spark, DOCUMENTS, tables_dir), teaches)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every twentieth id."""
+    return neighbour_graph.nearest(read_table(spark, EMBEDDINGS, tables_dir), F.col("vec_id") % 20 == 0, count=20)
