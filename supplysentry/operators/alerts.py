@@ -130,6 +130,17 @@ def alert_buckets(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_bucket_members(alerts: DataFrame) -> DataFrame:
+    """``alert_type, severity, n, recommended_action``: one row per alert, with the number of alerts in its bucket.
+
+    Unlike :func:`alert_buckets` it holds no value that grows with a bucket.
+    """
+    sizes = alerts.groupBy("alert_type", "severity").agg(F.count("*").alias("n"))
+    # At most one row for each alert type and severity.
+    members = alerts.select("alert_type", "severity", "recommended_action").join(F.broadcast(sizes), ["alert_type", "severity"])
+    return members.select("alert_type", "severity", "n", "recommended_action")
+
+
 def run_header(alerts: DataFrame, as_of) -> DataFrame:
     """One row: run id, ISO run time and the first expiry and stock-out dates of the run."""
     as_of = as_of_column(as_of)

@@ -21,7 +21,7 @@ from supplysentry.operators import history as hi
 from supplysentry.plans import HISTORY_END, HISTORY_START
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.session import scratch_path, unique_name
-from supplysentry.sinks.findings import findings_rows, read_findings
+from supplysentry.sinks.findings import findings_rows, read_findings, write_findings
 from supplysentry.sources.tables import MonitoringInputs, read_monitoring_inputs
 
 COMPLETION_LOG_DDL = "run_date DATE, run_timestamp TIMESTAMP, rows BIGINT, completed_at TIMESTAMP"
@@ -68,13 +68,7 @@ def backfill_findings(
         rows = findings_rows(alerts, F.col("as_of"))
         observed = Observation(unique_name(f"backfill_{n}"))
         per_day = [F.count_if(F.col("run_date") == F.lit(d)).alias(d.isoformat()) for d in batch]
-        (
-            rows.observe(observed, *per_day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(findings_path)
-        )
+        write_findings(rows.observe(observed, *per_day), findings_path)
         counts = observed.get
         log = spark.createDataFrame(
             [(d, r, int(counts[d.isoformat()])) for d, r in zip(batch, runs)], "run_date date, run_timestamp timestamp, rows long"

@@ -27,17 +27,18 @@ def run_cycle(
     as_of=SNAPSHOT_AS_OF,
     policy: Policy = DEFAULT_POLICY,
     prefix: str = "alert_output_",
+    findings_table: str | None = None,
 ) -> DataFrame:
     """Detect both risks, append them to the findings table and write the payload document.
 
-    The alerts are computed once and persisted (memory, spilling to disk) so
+    A second call for the same run replaces its findings and its payload.  The alerts are computed once and persisted (memory, spilling to disk) so
     both sinks read the same rows; a lost executor's blocks are recomputed
     from the inputs.  Returns one row: run id, rows saved, payload path and
     the summary counts read back from the payload.
     """
     alerts = run_alerts(spark, tables_dir, as_of, policy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        saved = save_findings(alerts, findings_path, as_of)
+        saved = save_findings(alerts, findings_path, as_of, findings_table)
         path = write_payload(alerts, out_dir, as_of, prefix)
         report = read_payload_summary(spark, path, with_severities=True)
         return report.select(

@@ -44,6 +44,11 @@ def alert_buckets(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, po
     return al.alert_buckets(run_alerts(spark, tables_dir, as_of, policy)).select("alert_type", "severity", "n", "alerts")
 
 
+def alert_bucket_members(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per alert with its bucket (alert type and severity), the bucket's exact size and the action text."""
+    return al.alert_bucket_members(run_alerts(spark, tables_dir, as_of, policy))
+
+
 def run_id_iso_dates(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Run id, ISO run time and first expiry and stock-out dates."""
     return al.run_header(run_alerts(spark, tables_dir, as_of, policy), as_of)
@@ -52,7 +57,7 @@ def run_id_iso_dates(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF,
 def alert_payload(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The run's payload document as ordered text fragments; sorted and concatenated they are the JSON object."""
     lines = payload_lines(run_alerts(spark, tables_dir, as_of, policy), as_of)
-    return lines.orderBy("section", "element", "chunk").select("section", "line")
+    return lines.orderBy("section", "element", "chunk")
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from supplysentry.streaming import expiry as sx
 from supplysentry.streaming import visits as sv
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    schema = read_table(spark, name, tables_dir).schema
-    return sv.table_stream(spark, tables_dir, schema, f"{name}.parquet", files_per_batch)
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream; a missing or empty folder is an error."""
+    table = read_table(spark, name, tables_dir)
+    return sv.table_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", table.schema)
 
 
 def streaming_visit_consumption(
@@ -23,14 +24,14 @@ def streaming_visit_consumption(
 ) -> DataFrame:
     """Per-trial recent demand kept current from the visit stream; the table after all rows."""
     root = work_dir or scratch_path(spark, "stream-consumption")
-    table = sv.run_consumption_stream(spark, _stream(spark, tables_dir, VISITS, 1), root, as_of, policy)
+    table = sv.run_consumption_stream(spark, _stream(spark, tables_dir, VISITS), root, as_of, policy)
     return table.current().select("trial_alias", "total_patients", "total_visits", "active_months", "visits_per_month")
 
 
 def streaming_monthly_visit_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Visits and patients per trial and month kept current from the visit stream."""
     root = work_dir or scratch_path(spark, "stream-monthly")
-    table = sv.run_monthly_stream(spark, _stream(spark, tables_dir, VISITS, 1), root)
+    table = sv.run_monthly_stream(spark, _stream(spark, tables_dir, VISITS), root)
     return table.current().select("trial_alias", "month", "visits", "patients")
 
 
@@ -39,7 +40,7 @@ def streaming_shortfall_predictions(
 ) -> DataFrame:
     """Shortfall predictions refreshed from the visit stream against the inventory."""
     root = work_dir or scratch_path(spark, "stream-shortfall")
-    table = sv.run_shortfall_stream(spark, _stream(spark, tables_dir, VISITS, 1), read_table(spark, INVENTORY, tables_dir), root, as_of, policy)
+    table = sv.run_shortfall_stream(spark, _stream(spark, tables_dir, VISITS), read_table(spark, INVENTORY, tables_dir), root, as_of, policy)
     return table.current().select(*SHORTFALL_COLUMNS)
 
 
@@ -48,5 +49,5 @@ def streaming_expiry_alerts(
 ) -> DataFrame:
     """Expiry alerts appended as allocation records stream in."""
     root = work_dir or scratch_path(spark, "stream-expiry")
-    allocations = _stream(spark, tables_dir, ALLOCATIONS, 1)
+    allocations = _stream(spark, tables_dir, ALLOCATIONS)
     return sx.run_expiry_stream(spark, allocations, read_table(spark, INVENTORY, tables_dir), root, as_of, policy)

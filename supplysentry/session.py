@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     # Partitioned writes keep one open file per partition value instead of sorting each task.
     "spark.sql.maxConcurrentOutputFileWriters": "64",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state on disk, so that exact distinct counts are not bound by executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,6 +1,6 @@
 """The append-only findings table.
 
-Layout: Parquet, partitioned by ``run_date``.  One run is one write job, so a
+Layout: Parquet, partitioned by run date and run.  One run is one write job, so a
 failed run commits nothing (file commit is close to, but weaker than, a
 database transaction: a crash inside the final commit step can leave some
 files; the daily backfill recovers from that by overwriting whole days).
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supplysentry.session import unique_name
 
-from supplysentry.functions.dates import as_of_column, utc_date
+from supplysentry.functions.dates import as_of_column, run_id, utc_date
 from supplysentry.operators.alerts import ALERT_COLUMNS
 from supplysentry.policy import ALERT_TYPES
 
@@ -39,10 +39,13 @@ FINDINGS_DDL = """
     acknowledged_by STRING,
     acknowledged_at TIMESTAMP,
     created_at TIMESTAMP,
-    run_date DATE
+    run_date DATE,
+    run_id STRING
 """
 
-FINDINGS_COLUMNS = [line.strip().split()[0] for line in FINDINGS_DDL.strip().splitlines()]
+# ``run_id`` only tells the stored runs of a day apart.
+PARTITION_COLUMNS = ("run_date", "run_id")
+FINDINGS_COLUMNS = [line.strip().split()[0] for line in FINDINGS_DDL.strip().splitlines() if "run_id" not in line]
 
 # Column defaults of the catalog table, for rows inserted without them.
 FINDINGS_DEFAULTS = {"email_sent": "false", "acknowledged": "false", "created_at": "current_timestamp()"}
@@ -78,25 +81,36 @@ def findings_rows(alerts: DataFrame, as_of: Column) -> DataFrame:
         F.lit(None).cast("timestamp").alias("acknowledged_at"),
         F.current_timestamp().alias("created_at"),
         utc_date(as_of).alias("run_date"),
+        run_id(as_of).alias("run_id"),
     )
 
 
 def ensure_findings_table(spark: SparkSession, name: str, location: str) -> bool:
     """Create the findings table ``name`` over ``location`` if it does not exist; True when it exists after."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_with_defaults()}) USING parquet PARTITIONED BY (run_date) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_with_defaults()}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'"
     )
     return spark.catalog.tableExists(name)
 
 
-def save_findings(alerts: DataFrame, path: str, as_of) -> int:
-    """Append one run's alerts under one run timestamp in one write job; returns the rows saved.
+def write_findings(rows: DataFrame, path: str) -> None:
+    """Write whole runs; a run that is there already is replaced, all others stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
 
-    A run without alerts writes no rows.  Any failure raises.
+
+def save_findings(alerts: DataFrame, path: str, as_of, table: str | None = None) -> int:
+    """Save one run's alerts under one run timestamp in one write job; returns the rows saved.
+
+    Saving the same run again replaces it.  With ``table``, the catalog table over
+    ``path`` (:func:`ensure_findings_table`) shows the run as well.  A run without alerts
+    writes no rows.  Any failure raises.
     """
     rows = findings_rows(alerts, as_of_column(as_of))
     observed = Observation(unique_name("findings_saved"))
-    rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("run_date").parquet(path)
+    write_findings(rows.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+    if table:
+        rows.sparkSession.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return int(observed.get["rows"])
 
 

@@ -136,10 +136,10 @@ def payload_file_name(as_of, prefix: str = "alert_output_") -> str:
 
 
 def write_payload(alerts: DataFrame, out_dir: str, as_of, prefix: str = "alert_output_") -> str:
-    """Write the run's payload under ``out_dir`` and return its path."""
+    """Write the run's payload under ``out_dir``, in place of an earlier one of the same run, and return its path."""
     path = f"{out_dir.rstrip('/')}/{payload_file_name(as_of, prefix)}"
     lines = payload_lines(alerts, as_of)
-    lines.orderBy("section", "element", "chunk").select("line").write.mode("errorifexists").text(path)
+    lines.orderBy("section", "element", "chunk").select("line").write.mode("overwrite").text(path)
     return path
 
 

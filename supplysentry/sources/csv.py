@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Whole-field values read as missing.
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "None")
@@ -23,14 +24,23 @@ def _cleaned(name: str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on in the next line: then some line holds an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Every field as text (missing tokens as NULL), columns named from the header verbatim.
 
     Fields holding commas or quotes are double-quoted with quotes doubled.
     ``multi_line`` allows line breaks inside quoted fields, at the cost of
-    reading each file in one task.
+    reading each file in one task; by default the file is searched for them.
+    A row with more fields than the header fails the job.
     """
-    raw = (
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(spark, path)
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
@@ -38,9 +48,17 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
-    return raw.select(*[_cleaned(c).alias(c) for c in raw.columns])
+    names = reader.csv(path).columns
+    # One column more than the header has takes the first surplus field.
+    surplus = "surplus field"
+    while surplus in names:
+        surplus += "_"
+    schema = StructType([StructField(name, StringType()) for name in [*names, surplus]])
+    raw = reader.schema(schema).csv(path)
+    problem = F.concat(F.lit("a row has more fields than the header; the first surplus one is: "), F.col(f"`{surplus}`"))
+    checked = lambda name: F.when(F.col(f"`{surplus}`").isNotNull(), F.raise_error(problem).cast("string")).otherwise(_cleaned(name))
+    return raw.select(*[checked(name).alias(name) for name in names])
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
@@ -73,7 +91,7 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     return types
 
 
-def read_csv(spark: SparkSession, path: str, schema: dict[str, str] | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: dict[str, str] | None = None, multi_line: bool | None = None) -> DataFrame:
     """A CSV extract with typed columns; ``schema`` (name -> type) skips inference."""
     text = read_csv_text(spark, path, multi_line)
     types = schema or infer_types(text)

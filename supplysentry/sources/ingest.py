@@ -31,19 +31,34 @@ def table_name_for(file_name: str) -> str:
     return file_name[: -len(".csv")].replace("-", "_")
 
 
-def load_table(df: DataFrame, name: str, if_exists: str = "replace") -> int:
-    """Write ``df`` as catalog table ``name`` in replace, append or fail mode.
+def write_table(df: DataFrame, name: str, if_exists: str = "replace") -> int:
+    """Write ``df`` as catalog table ``name`` in replace, append or fail mode; returns the rows written.
 
-    Returns the rows written, or -1 when the write fails (for example in
-    fail mode when the table exists); a failed write leaves the table as it was.
+    A replaced table keeps its rows until all new ones are computed and stored: they
+    go to a table of their own first, which only then takes the place of the old one.
     """
-    observed = Observation(unique_name(f"load_{name}"))
+    spark = df.sparkSession
+    observed = Observation(unique_name("load"))
+    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    if if_exists == "replace" and spark.catalog.tableExists(name):
+        staged = unique_name(f"{name}_staged")
+        try:
+            counted.write.saveAsTable(staged)
+            spark.table(staged).write.mode(WRITE_MODES[if_exists]).saveAsTable(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    else:
+        counted.write.mode(WRITE_MODES[if_exists]).saveAsTable(name)
+    return int(observed.get["rows"])
+
+
+def load_table(df: DataFrame, name: str, if_exists: str = "replace") -> int:
+    """:func:`write_table`, but -1 when the write fails (for example in fail mode when the table exists)."""
     try:
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(WRITE_MODES[if_exists]).saveAsTable(name)
+        return write_table(df, name, if_exists)
     except Exception as exc:  # a failed load is reported, not raised
         log.warning("failed to load %s: %s", name, exc)
         return -1
-    return int(observed.get["rows"])
 
 
 @dataclass(frozen=True)
@@ -75,10 +90,9 @@ def list_extracts(spark: SparkSession, directory: str) -> list[ExtractFile]:
 
 def _load_one(spark: SparkSession, f: ExtractFile, qualified: str, if_exists: str) -> tuple[int, str | None]:
     try:
-        count = load_table(read_csv(spark, f.path), qualified, if_exists)
+        return write_table(read_csv(spark, f.path), qualified, if_exists), None
     except Exception as exc:  # a bad file does not stop the rest
-        return -1, str(exc).splitlines()[0][:500]
-    return count, None if count >= 0 else "write failed"
+        return -1, str(exc)
 
 
 def load_directory(

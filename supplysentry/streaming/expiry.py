@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplysentry.functions.dates import as_of_column
+from supplysentry.functions.dates import as_of_column, to_utc_datetime
 from supplysentry.operators import expiry as ex
 from supplysentry.policy import DEFAULT_POLICY, Policy
 
@@ -23,11 +23,11 @@ def committed(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def stored_once(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` written once under ``folder`` as ``name-<id>`` and read back; a later start reuses a finished copy.
+def stored_once(spark: SparkSession, df: DataFrame, folder: str, name: str, version: str = "v") -> DataFrame:
+    """``df`` written once under ``folder`` as ``name-<version>-<id>`` and read back; a later start reuses a finished copy.
 
     A copy whose write was cut off is left alone and a new one is written,
-    so nothing is ever deleted.
+    so nothing is ever deleted.  A finished copy of another ``version`` is an error.
     """
     jvm = spark._jvm
     base = jvm.org.apache.hadoop.fs.Path(folder)
@@ -36,8 +36,10 @@ def stored_once(spark: SparkSession, df: DataFrame, folder: str, name: str) -> D
         copies = sorted(s.getPath().toString() for s in fs.listStatus(base) if s.getPath().getName().startswith(f"{name}-"))
         for copy in copies:
             if committed(spark, copy):
+                if not copy.rsplit("/", 1)[-1].startswith(f"{name}-{version}-"):
+                    raise ValueError(f"{folder} belongs to a stream with another run time: {copy}")
                 return spark.read.parquet(copy)
-    target = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    target = f"{folder.rstrip('/')}/{name}-{version}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -46,7 +48,7 @@ def expiring_lots_table(spark: SparkSession, inventory: DataFrame, folder: str,
     """Inventory rows that can alert at ``as_of``, stored once under ``folder`` and read back."""
     lots = ex.expiring_inventory(inventory, as_of_column(as_of), policy)
     columns = ["lot_number", "warehouse_name", "expiration_date", "actual_qty", "expiry_date", "days_until_expiry"]
-    return stored_once(spark, lots.select(*columns), folder, "expiring_inventory")
+    return stored_once(spark, lots.select(*columns), folder, "expiring_inventory", to_utc_datetime(as_of).strftime("%Y%m%dT%H%M%S"))
 
 
 def run_expiry_stream(

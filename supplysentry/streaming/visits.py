@@ -25,14 +25,15 @@ from supplysentry.streaming.results import DELETED, VersionedTable
 VISIT, PATIENT, MONTH = "V", "P", "M"
 
 
-def table_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None, bytes_per_batch: int = 8 << 30) -> DataFrame:
+    """The Parquet files of a table as a stream.
+
+    ``path`` is a folder of part files or a single file.  A micro-batch takes about
+    ``bytes_per_batch``, or ``files_per_batch`` files where that is given.
+    """
+    size = {"maxBytesPerTrigger": bytes_per_batch} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    # Streams take a plain path for a folder; only a pattern, here one for the exact name, may also name a file.
+    return spark.readStream.schema(schema).options(**size).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _events(dated: DataFrame, group_cols: list[str], distinct: dict[str, str]) -> DataFrame:

@@ -59,3 +59,26 @@ def test_write_modes(spark, workdir):
     assert load_table(df, name, "append") == 3 and spark.table(name).count() == 6
     assert load_table(df, name, "fail") == -1 and spark.table(name).count() == 6
     assert load_table(df, name, "replace") == 3 and spark.table(name).count() == 3
+
+
+def test_failed_replace_keeps_the_old_rows(spark, workdir):
+    db = create_database(spark, "failed_replace_db", os.path.join(workdir, "db"))
+    name = f"{db}.t"
+    assert load_table(spark.range(3), name, "replace") == 3
+    broken = spark.range(100).selectExpr("if(id = 99, raise_error('stopped halfway'), id) AS id")
+    assert load_table(broken, name, "replace") == -1
+    assert sorted(r.id for r in spark.table(name).collect()) == [0, 1, 2]
+    assert [t.name for t in spark.catalog.listTables(db)] == ["t"]
+
+
+def test_surplus_fields_fail_the_file_and_quoted_line_breaks_load(spark, workdir):
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    write(os.path.join(src, "wide.csv"), "a,b\n1,2\n3,4,surplus\n")
+    write(os.path.join(src, "breaks.csv"), 'n,note\n1,"two\nlines"\n2,one\n')
+    write(os.path.join(src, "short.csv"), "a,b\n1\n")
+    db = create_database(spark, "surplus_db", os.path.join(workdir, "db"))
+    manifest = {r.file_name: r for r in load_directory(spark, src, db).collect()}
+    assert not manifest["wide.csv"].loaded and "surplus" in manifest["wide.csv"].error
+    assert sorted(map(tuple, spark.table(f"{db}.breaks").collect())) == [(1, "two\nlines"), (2, "one")]
+    assert [tuple(r) for r in spark.table(f"{db}.short").collect()] == [(1, None)]
