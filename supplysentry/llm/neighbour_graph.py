@@ -215,8 +215,10 @@ def search(graph: Graph, queries: DataFrame, count: int) -> DataFrame:
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
     """The ``count`` nearest other rows for every row of ``vectors`` (``vec_id, embedding``) that ``is_query`` picks.
 
-    Rows without an id or a usable vector (see :func:`usable`) take no part.  Other
-    columns are not read.
+    The search starts from a query's own node, so it suits vectors of about the same
+    length, as embeddings have.  Where lengths differ widely, much longer vectors than
+    the query's are often missed.  Rows without an id or a usable vector (see
+    :func:`usable`) take no part.  Other columns are not read.
     """
     rows = stored(usable(vectors))
     graph = build_graph(rows, count + 1)
