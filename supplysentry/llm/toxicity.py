@@ -68,12 +68,13 @@ def _choose_buckets(positive: list[np.ndarray], unlabelled: list[np.ndarray], fe
     size = 1 << BUCKET_BITS
     p = np.bincount(np.concatenate(positive), minlength=size)
     u = np.bincount(np.concatenate(unlabelled), minlength=size)
-    rate_p, rate_u = p / len(positive), u / len(unlabelled)
+    candidates = np.flatnonzero(p >= 3)
+    p, u = p[candidates], u[candidates]
     pooled = (p + u) / (len(positive) + len(unlabelled))
     spread = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / len(positive) + 1 / len(unlabelled)))
-    z = np.where(p >= 3, (rate_p - rate_u) / spread, 0)
-    best = np.argpartition(-z, min(features, size - 1))[:features]
-    return np.sort(best[z[best] > 3]).astype(np.int32)
+    z = (p / len(positive) - u / len(unlabelled)) / spread
+    best = np.argsort(-z, kind="stable")[:features]
+    return np.sort(candidates[best[z[best] > 3]]).astype(np.int32)
 
 
 def _presence(docs: list[np.ndarray], buckets: np.ndarray) -> np.ndarray:
