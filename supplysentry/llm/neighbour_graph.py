@@ -25,9 +25,9 @@ PER_GROUPING = 8
 # Descent ends when fewer than this share of all neighbours changed in a step.
 SETTLED = 0.03
 MOST_STEPS = 10
-# A search keeps this many best nodes, and follows so many of them in each step.
+# A search keeps this many best nodes, and follows so many of them in each step: every step shuffles, so few large ones are faster.
 KEPT = 64
-FOLLOWED = 8
+FOLLOWED = 32
 
 
 @dataclass
@@ -166,7 +166,7 @@ def build_graph(vectors: DataFrame, ids_kept: int) -> Graph:
         worst = F.when(F.size("near") < NEIGHBOURS, F.lit(-math.inf)).otherwise(F.element_at("near", -1)["score"]).cast("float")
         ready = nodes.select("node", "point").join(lists.select("node", worst.alias("worst")), "node").withColumnRenamed("node", "other")
         met = both.join(ready, "other").groupBy("node").agg(F.collect_list(F.struct("other", "worst", "fresh", "point")).alias("members"))
-        proposed = met.select("members").mapInArrow(_compare_neighbours, "node bigint, other bigint, score float").distinct()
+        proposed = met.select("members").mapInArrow(_compare_neighbours, "node bigint, other bigint, score float")
         known = edges.select("node", "other", "score", F.lit(False).alias("fresh"))
         merged = known.unionByName(proposed.withColumn("fresh", F.lit(True))).groupBy("node", "other").agg(F.max("score").alias("score"), F.bool_and("fresh").alias("fresh"))
         lists = stored(merged.groupBy("node").agg(_best("score", "other", "fresh").alias("near")))
