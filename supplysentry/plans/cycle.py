@@ -114,3 +114,14 @@ def findings_table_create(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_A
         "rows",
         "runs",
     )
+
+
+def findings_run_retry(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, work_dir: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Save a run, one six hours later and the first again into a fresh named table; count its alerts per run, type and severity."""
+    root = work_dir or scratch_path(spark, "findings-retry")
+    name = f"supply_findings_{uuid.uuid4().hex[:8]}"
+    ensure_findings_table(spark, name, f"{root}/findings")
+    first = to_utc_datetime(as_of)
+    for run in (first, first + dt.timedelta(hours=6), first):
+        save_findings(run_alerts(spark, tables_dir, run, policy), f"{root}/findings", run, name)
+    return spark.table(name).groupBy("run_timestamp", "alert_type", "severity").agg(F.count("*").alias("alerts"))
