@@ -77,11 +77,12 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """
     parsed = stored(unquoted_messages(messages))
     linked = stored(parsed.select("message_id", "text").join(_parents(parsed), "message_id", "left"))
-    # Each step doubles how far up a message looks, until all look at the first one.
-    up = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("bigint").alias("depth"))
-    climbed = -1
-    while (total := up.agg(F.coalesce(F.sum("depth"), F.lit(0))).first()[0]) != climbed:
-        climbed = total
-        higher = up.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        up = stored(up.join(higher, "top").select("message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth")))
+    # Each step doubles how far up a message looks, until all look at the first one.  Those that do
+    # are not joined again, as they may be very many.
+    first = F.col("parent_id").isNull()
+    up = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), (~first).cast("bigint").alias("depth"), first.alias("done"))
+    while not (climbing := up.where("not done")).isEmpty():
+        higher = up.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("done").alias("arrived"))
+        climbed = climbing.join(higher, "top").select("message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("arrived").alias("done"))
+        up = stored(up.where("done").unionByName(climbed))
     return linked.join(up, "message_id").select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", "text")
