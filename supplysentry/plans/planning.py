@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplysentry.operators import extension
 from supplysentry.operators import planning as pl
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.policy import DEFAULT_POLICY, Policy
-from supplysentry.sources.tables import ALLOCATIONS, ENROLLMENT, INVENTORY, ORDERS, VISITS, read_table
+from supplysentry.sources.tables import ALLOCATIONS, ENROLLMENT, INVENTORY, ORDERS, RE_EVALUATIONS, SHIPPING_TIMELINES, SUBMISSIONS, VISITS, read_table
 
 
 def open_order_fill_forecast(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -30,3 +31,9 @@ def projected_expiry_waste(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_
 def stock_reallocation_options(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Surplus stock matched with warehouses that are about to run out of it."""
     return pl.stock_reallocation_options(read_table(spark, VISITS, tables_dir), read_table(spark, INVENTORY, tables_dir), as_of, policy)
+
+
+def shelf_life_extension_check(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Expiring lots by destination country, with the evidence for and against a longer shelf life."""
+    names = (ALLOCATIONS, INVENTORY, ORDERS, ENROLLMENT, SHIPPING_TIMELINES, RE_EVALUATIONS, SUBMISSIONS)
+    return extension.shelf_life_extension_check(*(read_table(spark, t, tables_dir) for t in names), as_of, policy)

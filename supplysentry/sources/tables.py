@@ -13,6 +13,8 @@ VISITS = "patient_status_and_treatment_report"
 ORDERS = "distribution_order_report"
 ENROLLMENT = "enrollment_rate_report"
 SHIPPING_TIMELINES = "ip_shipping_timelines_report"
+RE_EVALUATIONS = "re_evaluation_report"
+SUBMISSIONS = "regulatory_submission_report"
 
 MONITORING_TABLES = (ALLOCATIONS, INVENTORY, VISITS)
 EXTRACT_TABLES = (VISITS, INVENTORY, ALLOCATIONS, ORDERS, ENROLLMENT, SHIPPING_TIMELINES)
