@@ -25,20 +25,22 @@ def _blank() -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The hashes in ``lines`` (``line, site``) that occur on ``min_sites`` or more different sites.
+    """The lines in ``lines`` (``line, site, text_key``) that two or more different texts and ``min_sites`` or more sites have.
 
     One HyperLogLog sketch per line merges across tasks.  Lines estimated near the
     threshold are settled by an exact distinct count, the others by the estimate.
     """
     spread = stored(
         lines.groupBy("line")
-        .agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
+        .agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"), F.min("text_key").alias("one_text"), F.max("text_key").alias("other_text"))
+        .where("one_text != other_text")
         .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
         .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1)
     )
     sure = F.col("sites") > min_sites * (1 + MARGIN) + 1
     exact = (
-        lines.join(spread.where(~sure), "line", "left_semi")
+        lines.select("line", "site")
+        .join(spread.where(~sure), "line", "left_semi")
         .distinct()
         .groupBy("line")
         .agg(F.count("site").alias("sites"))
@@ -51,16 +53,16 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, text: str = "text"
     """``docs`` with the lines that ``min_sites`` or more sites share cut out of ``text``; all rows and columns stay.
 
     Lines are compared without white space at their ends; blank ones always stay.
-    Exact copies of a whole text count as one text on one site, and a text that
-    consists of such lines alone stays as it is: it is a copied document, not a page
-    with boilerplate.  A null site counts as no site, and a null text stays null.
+    Every copy of a text counts for its own site.  A line that only exact copies of one
+    text have stays, and so does a text that consists of shared lines alone: these are
+    copied documents, not pages with boilerplate.  A null site counts as no site, and a
+    null text stays null.
     """
     key = F.xxhash64(text)
-    found = docs.where(F.col(text).isNotNull()).select(
-        key.alias("text_key"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(F.transform(_lines(text), _line_hash))).alias("line")
-    )
-    lines = stored(found.where(F.col("line") != _blank()).groupBy("text_key", "line").agg(F.min("site").alias("site")))
-    shared = widespread_lines(lines.where("site is not null").select("line", "site"), min_sites)
+    hashes = F.array_remove(F.array_distinct(F.transform(_lines(text), _line_hash)), _blank())
+    texts = stored(docs.where(F.col(text).isNotNull()).select(key.alias("text_key"), F.col(site).cast("string").alias("site"), hashes.alias("lines")))
+    lines = texts.select("text_key", "site", F.explode("lines").alias("line"))
+    shared = widespread_lines(lines, min_sites)
     cuts = lines.join(shared, "line").groupBy("text_key").agg(F.collect_set("line").alias("cut"))
     # Which lines go depends on the text alone, so equal texts share one row here; the
     # columns are renamed because those of docs may have any name.

@@ -228,6 +228,15 @@ def test_boilerplate_goes_and_copies_stay(spark, docs, nothing):
     assert boilerplate.without_boilerplate(nothing).count() == 0
 
 
+def test_boilerplate_counts_the_sites_of_all_copies(spark):
+    # Made-up pages: two texts share a notice, and only their copies bring it to many sites.
+    notice = "Printed with kind permission."
+    rows = [(i, f"First page.\n{notice}", f"s{i % 11}", None, 0) for i in range(22)] + [(50, f"Second page.\n{notice}", "s0", None, 0)]
+    rows += [(100 + i, f"Other page {i % 2}.\nSeen on nine sites.", f"s{i % 9}", None, 0) for i in range(36)]
+    got = {r.doc_id: r.text for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text.removesuffix(f"\n{notice}") for i, text, *_ in rows}
+
+
 def test_nearest_vectors_against_all(spark):
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)
