@@ -118,6 +118,24 @@ def test_quotes_rebuild_threads(spark):
     assert ordered(got) == ordered([(1, 0, 1, None, first), (1, 1, 2, 1, second), (1, 2, 3, 2, "See you then."), (1, 1, 4, 1, "Me too."), (5, 0, 5, None, ""), (6, 0, 6, None, "Hello")])
 
 
+def test_repeated_words_are_answered_where_they_were_last_said(spark):
+    # Made-up threads that all begin alike and end with the same thanks, over several partitions.
+    rows, expected = [], []
+    for first in range(0, 3000, 10):
+        texts = ["Any news?", "> Any news?\nNot yet.", f"> > Any news?\n> Not yet.\nPlan {first}.\n\nThanks.", f"> Plan {first}.\n>\n> Thanks.\nThanks."]
+        rows += [(first + i, t) for i, t in enumerate(texts)]
+        expected += [(first, i, first + i, first + i - 1 if i else None) for i in range(4)]
+    # Only the first of these was said, long before most of the quotes.
+    rows += [(5000, "Who comes?")] + [(5001 + i, f"> Who comes?\nGuest {i}") for i in range(2000)]
+    expected += [(5000, 0, 5000, None)] + [(5000, 1, 5001 + i, 5000) for i in range(2000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = quotation.conversations_from_quotes(spark.createDataFrame(rows, "message_id bigint, text string")).drop("text").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ordered(got) == ordered(expected)
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs, nothing):
     import sentencepiece
 
