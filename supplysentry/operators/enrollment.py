@@ -1,4 +1,4 @@
-"""Stock-outs predicted from recent enrollment instead of visits.
+"""Demand projected from recent enrollment instead of visits, and the stock-outs it leads to.
 
 Demand per trial is new patients per month over the last complete calendar
 months before ``as_of``'s month (months a site has not reported yet are
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplysentry.functions.dates import as_of_column, utc_date
-from supplysentry.functions.measures import safe_ratio
+from supplysentry.functions.measures import safe_ratio, with_default
 from supplysentry.operators import shortfall as sf
 from supplysentry.operators.visits import enrollment_months
 from supplysentry.policy import DEFAULT_POLICY, Policy
@@ -56,6 +56,23 @@ def enrollment_demand(enrollment: DataFrame, as_of, policy: Policy = DEFAULT_POL
     )
 
 
+def projected_demand(enrollment: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`enrollment_demand` for every trial in ``enrollment``, whatever its stock.
+
+    A trial without a reported month in the look-back months has no monthly enrollment
+    and the default weekly rate, as in the stock-out predictions.
+    """
+    trials = enrollment.select("trial_alias").distinct()
+    demand = enrollment_demand(enrollment, as_of, policy).withColumnRenamed("trial_alias", "_trial")
+    return trials.join(demand, F.col("trial_alias").eqNullSafe(F.col("_trial")), "left").select(
+        "trial_alias",
+        F.coalesce("enrolled", F.lit(0)).alias("enrolled"),
+        F.coalesce("reported_months", F.lit(0)).alias("reported_months"),
+        "monthly_enrollment",
+        with_default(F.col("weekly_consumption_rate"), float(policy.default_weekly_rate)).alias("weekly_consumption_rate"),
+    )
+
+
 def enrollment_shortfall(enrollment: DataFrame, inventory: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stock groups that run out within the horizon at their trial's enrollment rate (default rate without enrollment)."""
     as_of = as_of_column(as_of)

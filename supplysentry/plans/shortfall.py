@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplysentry.functions.dates import add_weeks_date, as_of_column
 from supplysentry.functions.measures import with_default
 from supplysentry.operators import expiry as ex
-from supplysentry.operators.enrollment import enrollment_shortfall
+from supplysentry.operators.enrollment import enrollment_shortfall, projected_demand
 from supplysentry.operators import shortfall as sf
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.plans import sql_fragments as sq
@@ -213,5 +213,10 @@ FROM stock s LEFT JOIN demand d ON s.trial_alias IS NOT DISTINCT FROM d.trial_al
 
 
 def enrollment_based_demand(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Projected demand of every enrolled trial, from recent enrollment rates instead of visits."""
+    return projected_demand(read_table(spark, ENROLLMENT, tables_dir), as_of, policy)
+
+
+def enrollment_based_stockouts(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stock-outs within the horizon with demand from recent enrollment rates instead of visits."""
     return enrollment_shortfall(read_table(spark, ENROLLMENT, tables_dir), _inventory(spark, tables_dir), as_of, policy)

@@ -2,6 +2,7 @@ import pytest
 from builders import frames, inventory
 
 from supplysentry.operators.enrollment import enrollment_demand, enrollment_shortfall
+from supplysentry.plans.shortfall import enrollment_based_demand
 
 AS_OF = "2025-11-13T08:00:00"
 ENROLLMENT_DDL = "trial_alias string, country string, site string, year bigint, months string"
@@ -33,6 +34,21 @@ def test_months_roll_over_the_year(spark):
     assert (got.enrolled, got.reported_months) == (6, 3)
 
 
+def test_every_enrolled_trial_has_a_demand_row(spark, workdir):
+    rows = [
+        ("CT-1", "Norway", "S1", 2025, "0, 0, 0, 0, 0, 0, 0, 4, 4, 4, , "),
+        ("CT-2", "Peru", "S2", 2023, "1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1"),
+        ("CT-3", "Peru", "S3", 2025, None),
+        (None, "Peru", "S4", 2025, "0, 0, 0, 0, 0, 0, 0, 0, 0, 0, , "),
+    ]
+    # CT-1 has plenty of stock, the others have none.
+    _, inv, _ = frames(spark, inventories=[inventory("L", "x", qty=100000.0)])
+    enrollment(spark, rows).write.parquet(f"{workdir}/enrollment_rate_report.parquet")
+    inv.write.parquet(f"{workdir}/complete_warehouse_inventory.parquet")
+    got = {r.trial_alias: tuple(r)[1:] for r in enrollment_based_demand(spark, workdir, AS_OF).collect()}
+    assert got == {"CT-1": (12, 3, 4.0, pytest.approx(4.0 * 2 / 4.33)), "CT-2": (0, 0, None, 10.0), "CT-3": (0, 0, None, 10.0), None: (0, 3, 0.0, 0.0)}
+
+
 def test_shortfall_on_enrollment_and_default_rate(spark):
     rows = [("CT-1", "Norway", "S1", 2025, "0, 0, 0, 0, 0, 0, 0, 10, 10, 10, , ")]
     _, inv, _ = frames(spark, inventories=[inventory("L", "x", qty=15.0), inventory("L", "x", qty=50.0, trial="CT-9", warehouse="B")])
