@@ -108,7 +108,7 @@ class PieceEncoder:
         return words + [spaces] if spaces else words
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text.  Every word is checked against the library when it is first met; its ids hold."""
+        """Ids of each text.  Every word is checked against the library when it is first met; a difference is an error."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
         words = [self.split(t) for t in texts]
@@ -118,7 +118,7 @@ class PieceEncoder:
         for word, expected in zip(new, self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)):
             ids = self.merge(word)
             if ids != expected and len(word) > 1:  # the library encodes a lone space as nothing
-                ids = expected
+                raise ValueError(f"merging {word!r} gives {ids}, but the library {expected}")
             learnt[word] = np.array(ids, np.int32).tobytes()
         self.words.update((w, ids) for w, ids in learnt.items() if len(w) <= LONGEST_REMEMBERED)
         joined = (b"".join([ids if ids is not None else learnt[w] for w, ids in zip(ws, found)] if None in found else found) for ws, found in zip(words, encoded))

@@ -148,6 +148,9 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, nothing):
         assert encoder._merge_long(word) == encoder._merge_short(word)
         assert encoder.merge(word) == library.encode(word[1:])
     assert pieces.encode_and_decode(nothing, path).count() == 0
+    encoder.costs.clear()  # now nothing merges
+    with pytest.raises(ValueError, match="▁hello"):
+        encoder.encode(["hello"])
 
 
 def groups_by_brute_force(prints):
