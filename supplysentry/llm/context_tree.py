@@ -21,7 +21,7 @@ from supplysentry.llm.batches import ROWS_AT_ONCE
 from supplysentry.llm.stored import stored
 
 # Bytes of context.  A key holds them, latest first, and then the byte that follows.
-DEPTH = 4
+DEPTH = 6
 END = b"\n"
 BYTES_AT_ONCE = 1 << 21
 # Keys that every task gets to look up itself; all others are joined.

@@ -223,6 +223,13 @@ def test_context_tree_scores(spark, docs, nothing, monkeypatch):
     assert context_tree.score_texts(nothing, training).count() == 0
 
 
+def test_context_tree_learns_what_a_whole_word_tells(spark):
+    # Made-up words whose last letter repeats the first one, five letters before.
+    rows = [(i, " ".join([["amnopa", "bmnopb"][(i + j) % 2] for j in range(41)])) for i in range(20)] + [(100, "amnopa"), (101, "amnopb")]
+    scores = {r.doc_id: r.score for r in context_tree.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 100).collect()}
+    assert scores[100] > scores[101] + 1
+
+
 def test_context_tree_gives_each_context_a_distribution():
     rng = np.random.default_rng(1)
     text = bytes(rng.choice(list(b"abcab \n"), 400))
