@@ -1,6 +1,6 @@
 """The append-only findings table.
 
-Layout: Parquet, partitioned by run date and run.  One run is one write job, so a
+Layout: Parquet, partitioned by run date and by the run's exact time.  One run is one write job, so a
 failed run commits nothing (file commit is close to, but weaker than, a
 database transaction: a crash inside the final commit step can leave some
 files; the daily backfill recovers from that by overwriting whole days).
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supplysentry.session import unique_name
 
-from supplysentry.functions.dates import as_of_column, run_id, utc_date
+from supplysentry.functions.dates import as_of_column, epoch_micros, to_utc_datetime, utc_date
 from supplysentry.operators.alerts import ALERT_COLUMNS
 from supplysentry.policy import ALERT_TYPES
 
@@ -40,12 +40,12 @@ FINDINGS_DDL = """
     acknowledged_at TIMESTAMP,
     created_at TIMESTAMP,
     run_date DATE,
-    run_id STRING
+    run_micros STRING
 """
 
-# ``run_id`` only tells the stored runs of a day apart.
-PARTITION_COLUMNS = ("run_date", "run_id")
-FINDINGS_COLUMNS = [line.strip().split()[0] for line in FINDINGS_DDL.strip().splitlines() if "run_id" not in line]
+# ``run_micros``, the run's time in microseconds, only tells the stored runs of a day apart.
+PARTITION_COLUMNS = ("run_date", "run_micros")
+FINDINGS_COLUMNS = [line.strip().split()[0] for line in FINDINGS_DDL.strip().splitlines() if "run_micros" not in line]
 
 # Column defaults of the catalog table, for rows inserted without them.
 FINDINGS_DEFAULTS = {"email_sent": "false", "acknowledged": "false", "created_at": "current_timestamp()"}
@@ -81,7 +81,7 @@ def findings_rows(alerts: DataFrame, as_of: Column) -> DataFrame:
         F.lit(None).cast("timestamp").alias("acknowledged_at"),
         F.current_timestamp().alias("created_at"),
         utc_date(as_of).alias("run_date"),
-        run_id(as_of).alias("run_id"),
+        F.unix_micros(as_of).cast("string").alias("run_micros"),
     )
 
 
@@ -93,8 +93,26 @@ def ensure_findings_table(spark: SparkSession, name: str, location: str) -> bool
     return spark.catalog.tableExists(name)
 
 
+def check_layout(spark: SparkSession, path: str) -> None:
+    """Fail when ``path`` holds runs in another partitioning, as tables written by earlier versions do."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    stored = [run.getPath() for run in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "run_date=*/*")) or []]
+    other = [str(run) for run in stored if not run.getName().startswith(("run_micros=", "_", "."))]
+    if other:
+        raise ValueError(f"the findings at {path} are not partitioned by {', '.join(PARTITION_COLUMNS)}: copy them with convert_findings ({other[0]})")
+
+
+def convert_findings(spark: SparkSession, old_path: str, path: str) -> None:
+    """Copy a findings table that is partitioned by ``run_date`` alone, or otherwise, to ``path`` in the present layout."""
+    old = spark.read.option("mergeSchema", True).parquet(old_path)
+    columns = [F.col(c).cast("date") if c == "run_date" else F.col(c) for c in FINDINGS_COLUMNS]
+    write_findings(old.select(*columns, F.unix_micros("run_timestamp").cast("string").alias("run_micros")), path)
+
+
 def write_findings(rows: DataFrame, path: str) -> None:
     """Write whole runs; a run that is there already is replaced, all others stay."""
+    check_layout(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
 
@@ -102,18 +120,27 @@ def write_findings(rows: DataFrame, path: str) -> None:
 def save_findings(alerts: DataFrame, path: str, as_of, table: str | None = None) -> int:
     """Save one run's alerts under one run timestamp in one write job; returns the rows saved.
 
-    Saving the same run again replaces it.  With ``table``, the catalog table over
-    ``path`` (:func:`ensure_findings_table`) shows the run as well.  A run without alerts
-    writes no rows.  Any failure raises.
+    Saving the same run again replaces it, also when it has no alerts any more.  Runs
+    at other times stay, however close they are.  With ``table``, the catalog table over
+    ``path`` (:func:`ensure_findings_table`) shows the run as well.  Any failure raises.
     """
     rows = findings_rows(alerts, as_of_column(as_of))
     observed = Observation(unique_name("findings_saved"))
     write_findings(rows.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+    saved = int(observed.get["rows"])
+    if not saved:  # writing no rows replaces no partition, so an earlier try's is replaced by an empty one
+        run = to_utc_datetime(as_of)
+        partition = f"{path}/run_date={run.date()}/run_micros={epoch_micros(run)}"
+        folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(partition)
+        if folder.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).exists(folder):
+            none = rows.sparkSession.createDataFrame([], FINDINGS_DDL).drop(*PARTITION_COLUMNS)
+            none.write.mode("overwrite").parquet(partition)
     if table:
         rows.sparkSession.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return int(observed.get["rows"])
+    return saved
 
 
 def read_findings(spark: SparkSession, path: str) -> DataFrame:
     """The findings table at ``path`` with its declared schema."""
+    check_layout(spark, path)
     return spark.read.schema(FINDINGS_DDL).parquet(path).select(*FINDINGS_COLUMNS)

@@ -10,7 +10,7 @@ from supplysentry.operators import expiry as ex
 from supplysentry.operators import history as hi
 from supplysentry.operators import shortfall as sf
 from supplysentry.plans import backfill
-from supplysentry.sinks.findings import read_findings
+from supplysentry.sinks.findings import PARTITION_COLUMNS, read_findings
 from supplysentry.sources.tables import read_monitoring_inputs
 
 
@@ -50,8 +50,10 @@ def test_backfill_resumes_without_repeating_days(spark, workdir):
     first = backfill.backfill_findings(spark, data, findings, log, "2025-11-01", "2025-11-10", days_per_job=3, max_jobs=1)
     assert first == [dt.date(2025, 11, d) for d in (1, 2, 3)]
     # A stopped job left rows for a day it never finished; the restart must replace them.
-    stale = read_findings(spark, findings).where(F.col("run_date") == dt.date(2025, 11, 1)).withColumn("run_date", F.lit(dt.date(2025, 11, 5)))
-    stale.write.mode("append").partitionBy("run_date").parquet(findings)
+    later = F.col("run_timestamp") + F.expr("INTERVAL 4 DAYS")
+    stale = read_findings(spark, findings).where(F.col("run_date") == dt.date(2025, 11, 1)).withColumn("run_timestamp", later)
+    stale = stale.withColumn("run_date", F.lit(dt.date(2025, 11, 5))).withColumn("run_micros", F.unix_micros("run_timestamp").cast("string"))
+    stale.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(findings)
     rest = backfill.backfill_findings(spark, data, findings, log, "2025-11-01", "2025-11-10", days_per_job=3)
     assert rest == [dt.date(2025, 11, d) for d in range(4, 11)]
     assert backfill.backfill_findings(spark, data, findings, log, "2025-11-01", "2025-11-10") == []

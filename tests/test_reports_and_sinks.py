@@ -123,7 +123,7 @@ def test_findings_catalog_table_has_defaults(spark, workdir):
     name = "findings_test_db.supply_findings"
     assert ensure_findings_table(spark, name, f"{workdir}/findings")
     assert ensure_findings_table(spark, name, f"{workdir}/findings")
-    assert spark.table(name).columns == [*FINDINGS_COLUMNS, "run_id"]
+    assert spark.table(name).columns == [*FINDINGS_COLUMNS, "run_micros"]
     findings_rows(sample(spark), as_of_column(AS_OF)).write.insertInto(name)
     spark.sql(f"INSERT INTO {name} (id, run_timestamp, alert_type, run_date) VALUES ('x', TIMESTAMP'2025-01-01 00:00:00', 'EXPIRY_ALERT', DATE'2025-01-01')")
     row = spark.table(name).where("id = 'x'").collect()[0]
