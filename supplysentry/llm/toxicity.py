@@ -136,16 +136,17 @@ def fit(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: i
     known = labels.where(~held_out() & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     texts = docs.where(~held_out()).select("doc_id", "text")
-    toxic = texts.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = texts.select("doc_id")
+    toxic = ids.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
 
-    def some(rows: DataFrame, count: int) -> list[np.ndarray]:
-        # The ids are chosen first, so that only the chosen texts are moved and hashed.
-        chosen = rows.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(count).select("doc_id").distinct()
-        found = rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", features("text").alias("f"))
+    def some(ids: DataFrame, count: int) -> list[np.ndarray]:
+        # The sample is chosen from ids alone; its few ids then pick their texts where these lie.
+        chosen = ids.withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(count).select("doc_id").distinct()
+        found = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", features("text").alias("f"))
         rows = found.toArrow().sort_by("doc_id").column("f").combine_chunks()
         return [np.asarray(x.values) for x in rows][:count]
 
-    return train(some(toxic, positives), some(texts, unlabelled), prior)
+    return train(some(toxic, positives), some(ids, unlabelled), prior)
 
 
 def toxicity_column(model: ToxicityModel, text: str = "text") -> Column:
