@@ -11,19 +11,25 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplysentry.llm.batches import ROWS_AT_ONCE
-from supplysentry.llm.stored import stored
+from supplysentry.llm.stored import written
 
 # Bytes of context.  A key holds them, latest first, and then the byte that follows.
 DEPTH = 6
+# Keys that share this many latest bytes of context are summed up together.
+TOGETHER = 3
 END = b"\n"
 BYTES_AT_ONCE = 1 << 21
+# Distinct keys that a task counts before it hands its counts on.
+KEYS_AT_ONCE = 1_000_000
+# Parts into which the keys of contexts are dealt, and as many again for words.
+PART_BITS = 12
+WORDS = 1 << PART_BITS
 # Keys that every task gets to look up itself; all others are joined.
 AT_HAND = {"bytes": 2_000_000, "words": 1_000_000}
 
@@ -190,68 +196,143 @@ class Encoded:
             yield start, key
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    unique, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return unique, np.bincount(at, np.concatenate(counts), len(unique)).astype(np.int64)
+class Sums:
+    """Counts by key, added up in memory for little more than the distinct keys."""
+
+    def __init__(self) -> None:
+        self.lists: list[tuple[np.ndarray, ...]] = []
+        self.waiting = 0
+
+    def add(self, *columns: np.ndarray) -> None:
+        """Add keys (which may repeat) and for each how often it was seen at all and in training."""
+        self.lists.append(columns)
+        self.waiting += len(columns[0])
+        if self.waiting >= KEYS_AT_ONCE and len(self.lists) > 1:
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, ...]:
+        """The distinct keys in ascending order, with their sums."""
+        keys, *counts = (np.concatenate(column) for column in zip(*self.lists))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        self.lists = [(keys[starts], *(np.add.reduceat(n[order], starts) for n in counts))]
+        self.waiting = 0
+        return self.lists[0]
+
+
+def _rows(part: np.ndarray, keys: np.ndarray, seen: np.ndarray, trained: np.ndarray) -> pa.RecordBatch:
+    """One row per part, with its keys and counts as lists."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = pa.array(np.append(starts, len(part)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(column[order], pa.int64())) for column in (keys, seen, trained)]
+    return pa.RecordBatch.from_arrays([pa.array(part[starts], pa.int32()), *lists], names=["part", "keys", "seen", "trained"])
+
+
+def _dealt(kind: str, sums: Sums) -> pa.RecordBatch:
+    """What was counted, dealt into parts: byte keys by their latest bytes of context, words by their hash."""
+    keys, seen, trained = sums.total()
+    if kind == "words":
+        return _rows(WORDS + (keys & (WORDS - 1)), keys, seen, trained)
+    latest = (keys >> (8 * (DEPTH + 1 - TOGETHER))).astype(np.uint64)
+    return _rows((latest * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PART_BITS)).astype(np.int64), keys, seen, trained)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the keys of all documents, those of training documents also apart; one row per key and task."""
-    found: dict[str, tuple[list, list]] = {"bytes": ([], []), "words": ([], [])}
-
-    def add(kind: str, keys: np.ndarray) -> None:
-        unique, counts = np.unique(keys, return_counts=True)
-        keys_so_far, counts_so_far = found[kind]
-        keys_so_far.append(unique)
-        counts_so_far.append(counts)
-        if len(keys_so_far) >= 8:
-            merged = _summed(keys_so_far, counts_so_far)
-            found[kind] = [merged[0]], [merged[1]]
+    """Count the keys of all documents, those of training documents also apart.
+
+    Whenever a task holds :data:`KEYS_AT_ONCE` distinct keys, it hands their counts on
+    and starts anew, so that its memory does not grow with its share of the text.
+    """
+    found = {"bytes": Sums(), "words": Sums()}
+
+    def add(kind: str, keys: np.ndarray, training: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Counting equal keys of a small part first keeps the rest short.
+        marked, counts = np.unique(keys << 1 | training, return_counts=True)
+        sums = found[kind]
+        sums.add(marked >> 1, counts, counts * (marked & 1))
+        if sums.waiting == 0 and len(sums.lists[0][0]) >= KEYS_AT_ONCE:
+            yield _dealt(kind, sums)
+            found[kind] = Sums()
 
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(start, ROWS_AT_ONCE)
             texts = Encoded.of(part.column("text").to_pylist())
             training = np.array(part.column("training").to_pylist(), np.int64)
-            add("words", texts.words << 1 | np.repeat(training, np.diff(texts.word_ends, prepend=0)))
-            mark = np.repeat(training, np.diff(texts.ends, prepend=0))
+            yield from add("words", texts.words, np.repeat(training, np.diff(texts.word_ends, prepend=0)))
+            mark = np.repeat(training.astype(np.int8), np.diff(texts.ends, prepend=0))
             for back in range(1, DEPTH + 1):
                 mark[texts.starts - back] = 2  # what stands before a text is no part of it
             for place, keys in texts.byte_keys():
                 marks = mark[place : place + len(keys)]
-                add("bytes", (keys << 1 | marks)[marks < 2])
-    for kind, (keys, counts) in found.items():
-        if keys:
-            marked, count = _summed(keys, counts)
-            for i in range(0, len(marked), 100_000):
-                some, n = marked[i : i + 100_000], count[i : i + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(some)), pa.array(some >> 1), pa.array(n), pa.array(n * (some & 1))], names=["kind", "key", "seen", "trained"])
+                yield from add("bytes", keys[marks < 2], marks[marks < 2].astype(np.int64))
+    for kind, sums in found.items():
+        if sums.lists:
+            yield _dealt(kind, sums)
 
 
-def _byte_probabilities(keys: DataFrame) -> DataFrame:
-    """``key, value``: log10 probability of each key's byte after its context, from ``key, trained``.
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up the counts of each part, whose rows follow one another.
 
-    Contexts with the same latest two bytes form one group.  The first step sums up each
-    group in its nodes of two bytes; these give the nodes of one and no byte, of which
-    text has at most 65,535, and all of them take part in the second step.
+    With each part of contexts goes what it contributes to the nodes of contexts one
+    byte shorter than those that keep it together.
     """
-    latest = (F.shiftright("key", 8 * (DEPTH - 1))).alias("latest")
-
-    def summary(group: pd.DataFrame) -> pd.DataFrame:
-        nodes = tree(group["key"].to_numpy(), group["trained"].to_numpy(), DEPTH, 2)[-1]
-        one = _shorter(nodes)
-        return pd.DataFrame({"id": one.ids, "zeros": one.zeros, "ones": one.ones, "log_below": one.log_below})
-
-    found = keys.groupBy(latest).applyInPandas(summary, "id bigint, zeros double, ones double, log_below double")
-    rows = found.groupBy("id").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_below").alias("log_below")).toPandas().sort_values("id")
-    one = Nodes(*(rows[c].to_numpy() for c in ("id", "zeros", "ones", "log_below")))
-    top = [one, _shorter(one)]
+    part, sums = -1, Sums()
+
+    def finished() -> pa.RecordBatch:
+        keys, seen, trained = sums.total()
+        nodes = [np.empty(0)] * 4
+        if part < WORDS:
+            node = _shorter(tree(keys, trained, DEPTH, TOGETHER)[-1])
+            nodes = [node.ids, node.zeros, node.ones, node.log_below]
+        types = [pa.int64()] * 4 + [pa.float64()] * 3
+        lists = [pa.array([column], pa.list_(t)) for column, t in zip([keys, seen, trained, *nodes], types)]
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *lists], names=["part", "keys", "seen", "trained", "ids", "zeros", "ones", "log_below"])
 
-    def probabilities(group: pd.DataFrame) -> pd.DataFrame:
-        found = log10_probabilities(group["key"].to_numpy(), group["trained"].to_numpy(), DEPTH, top)
-        return pd.DataFrame({"key": group["key"], "seen": group["seen"], "value": found})
+    for batch in batches:
+        parts = batch.column("part").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+        for start, end in zip(cuts, cuts[1:]):
+            if parts[start] != part:
+                if sums.lists:
+                    yield finished()
+                part, sums = int(parts[start]), Sums()
+            rows = batch.slice(start, end - start)
+            sums.add(*(rows.column(name).flatten().to_numpy() for name in ("keys", "seen", "trained")))
+    if sums.lists:
+        yield finished()
+
+
+def _byte_probabilities(counts: DataFrame) -> DataFrame:
+    """``key, seen, value``: log10 probability of each key's byte after its context, from the merged parts.
+
+    A part holds all keys of its contexts, so that it needs from elsewhere only the nodes
+    of contexts with fewer than :data:`TOGETHER` bytes.  Those are few, whatever the
+    amount of text, and every task gets them.
+    """
+    nodes = counts.select(F.explode(F.arrays_zip("ids", "zeros", "ones", "log_below")).alias("n")).groupBy("n.ids")
+    rows = nodes.agg(*[F.sum(f"n.{c}").alias(c) for c in ("zeros", "ones", "log_below")]).toArrow().sort_by("ids")
+    top = [Nodes(*(rows.column(c).to_numpy() for c in ("ids", "zeros", "ones", "log_below")))]
+    while len(top) < TOGETHER:
+        top.append(_shorter(top[-1]))
+    shared = counts.sparkSession.sparkContext.broadcast(top)
+
+    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.cumsum(batch.column("keys").value_lengths().to_numpy())
+            start = 0
+            while start < batch.num_rows:  # several small parts at once, or one large one
+                before = sizes[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(sizes, before + KEYS_AT_ONCE // 8, "right")))
+                keys, seen, trained = (batch.column(c).slice(start, end - start).flatten() for c in ("keys", "seen", "trained"))
+                value = log10_probabilities(keys.to_numpy(), trained.to_numpy(), DEPTH, shared.value)
+                yield pa.RecordBatch.from_arrays([keys, seen, pa.array(value)], names=["key", "seen", "value"])
+                start = end
 
-    return keys.groupBy(latest).applyInPandas(probabilities, "key bigint, seen bigint, value double")
+    return counts.select("keys", "seen", "trained").mapInArrow(probabilities, "key bigint, seen bigint, value double")
 
 
 def _at_hand(values: DataFrame, most: int) -> Table:
@@ -279,11 +360,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     training = F.coalesce(training, F.lit(False))
     marked = docs.select("doc_id", "text", training.alias("training"))
-    tallied = marked.select("text", "training").mapInArrow(_tally, "kind string, key bigint, seen bigint, trained bigint")
-    counts = stored(tallied.groupBy("kind", "key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")))
-    words = counts.where("kind = 'words'").select("key", "seen", F.log10(F.col("trained") + 1.0).alias("value"), "trained")
+    sums = "part int, keys array<bigint>, seen array<bigint>, trained array<bigint>"
+    tallied = marked.select("text", "training").mapInArrow(_tally, sums)
+    nodes = "ids array<bigint>, zeros array<double>, ones array<double>, log_below array<double>"
+    counts = written(tallied.repartition("part").sortWithinPartitions("part").mapInArrow(_merged, f"{sums}, {nodes}"))
+    words = counts.where(F.col("part") >= WORDS).select(F.explode(F.arrays_zip("keys", "seen", "trained")).alias("w"))
+    words = words.select(F.col("w.keys").alias("key"), "w.seen", F.log10(F.col("w.trained") + 1.0).alias("value"), "w.trained")
     total, different = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
-    chances = stored(_byte_probabilities(counts.where("kind = 'bytes'").select("key", "seen", "trained")))
+    chances = written(_byte_probabilities(counts.where(F.col("part") < WORDS)))
     at_hand = docs.sparkSession.sparkContext.broadcast((_at_hand(chances, AT_HAND["bytes"]), _at_hand(words, AT_HAND["words"])))
     names = ["doc_id", "held_out", "n_tokens", "n_bytes", "known", "base", "score", "other_bytes", "other_words"]
 
@@ -317,7 +401,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_bytes bigint, known bigint, base double, score double, other_bytes array<bigint>, other_words array<bigint>"
-    partly = stored(marked.mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()))
+    partly = written(marked.mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()))
     # What tasks did not have at hand is joined and summed up per row.
     rare_bytes = partly.select("row", F.explode("other_bytes").alias("key")).join(chances.select("key", "value"), "key")
     rare_words = partly.select("row", F.explode("other_words").alias("key")).join(words.select("key", "value"), "key")

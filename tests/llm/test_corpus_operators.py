@@ -1,11 +1,13 @@
 """Corpus operators against brute-force versions, library results and odd rows (all texts are made up)."""
 
+import functools
 import math
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +246,57 @@ def test_context_tree_gives_each_context_a_distribution():
         assert sum(chance[key(context, b)] for b in range(256)) == pytest.approx(1)
 
 
+def plain_tree_scores(texts, training):
+    """Log10 probability of each text, one bit after the other, by following the mixing rule recursively."""
+    steps = lambda text: [(text[i - 6 : i], text[i], k) for i in range(6, len(text)) for k in range(8)]
+    seen, longer = {}, {}
+    for text in (t for t, teaches in zip(texts, training) if teaches):
+        for context, byte, k in steps(text):
+            for d in range(7):
+                node = (context[6 - d :], byte >> (8 - k), k)
+                seen.setdefault(node, [0, 0])[byte >> (7 - k) & 1] += 1
+                if d:
+                    longer.setdefault((context[7 - d :], *node[1:]), set()).add(node)
+    kt = lambda n: math.lgamma(n[0] + 0.5) + math.lgamma(n[1] + 0.5) - math.lgamma(sum(n) + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == 6:
+            return kt(seen[node])
+        below = sum(map(weighted, longer[node]))
+        return np.logaddexp(kt(seen[node]), below) - math.log(2)
+
+    def chance(context, byte, k, d=0):
+        node = (context[6 - d :], byte >> (8 - k), k)
+        n = seen.get(node, [0, 0])
+        own = (n[byte >> (7 - k) & 1] + 0.5) / (sum(n) + 1)
+        if d == 6 or (context[5 - d :], *node[1:]) not in seen:
+            return own
+        share = math.exp(kt(n) - math.log(2) - weighted(node))
+        return share * own + (1 - share) * chance(context, byte, k, d + 1)
+
+    return [sum(math.log10(chance(*step)) for step in steps(text)) for text in texts]
+
+
+def test_counts_handed_on_early_add_up(odd_rows, monkeypatch):
+    batch = pa.RecordBatch.from_arrays([pa.array([r[1] for r in odd_rows]), pa.array([i % 3 > 0 for i in range(len(odd_rows))])], names=["text", "training"])
+    tables = []
+    for keys_at_once in (1_000_000, 300):
+        monkeypatch.setattr(context_tree, "KEYS_AT_ONCE", keys_at_once)
+        tallied = pa.Table.from_batches(context_tree._tally(iter([batch] * 6)))
+        tables.append((tallied.num_rows, pa.Table.from_batches(context_tree._merged(iter(tallied.sort_by("part").to_batches())))))
+    assert tables[1][0] > 2 * tables[0][0] and tables[0][1].equals(tables[1][1])
+
+
+def test_context_tree_equals_a_plain_recursion(spark, docs):
+    rows = docs.where("length(text) < 400").select("doc_id", "text").collect()
+    texts = [b"\n" * 6 + b" ".join(r.text.encode().lower().split()) + b"\n" for r in rows]
+    expected = plain_tree_scores(texts, [r.doc_id is not None and r.doc_id % 3 != 1 for r in rows])
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = context_tree.score_texts(table, F.col("doc_id") % 3 != 1).collect()
+    assert ordered((r.doc_id, round(r.score, 6)) for r in got) == ordered((r.doc_id, round(e, 6)) for r, e in zip(rows, expected))
+
+
 def test_boilerplate_goes_and_copies_stay(spark, docs, nothing):
     notice, copied = "All of this is free to use.", "A whole text\nthat many sites took over."
     rows = [(i, f"Own words {i}.\n {notice}\n\nMore {i}.", f"s{i}", None, 0) for i in range(12)]
