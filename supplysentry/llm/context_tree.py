@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from supplysentry.llm.batches import ROWS_AT_ONCE
 from supplysentry.llm.stored import written
+from supplysentry.llm.sums import Sums
 
 # Bytes of context.  A key holds them, latest first, and then the byte that follows.
 DEPTH = 6
@@ -196,31 +197,6 @@ class Encoded:
             yield start, key
 
 
-class Sums:
-    """Counts by key, added up in memory for little more than the distinct keys."""
-
-    def __init__(self) -> None:
-        self.lists: list[tuple[np.ndarray, ...]] = []
-        self.waiting = 0
-
-    def add(self, *columns: np.ndarray) -> None:
-        """Add keys (which may repeat) and for each how often it was seen at all and in training."""
-        self.lists.append(columns)
-        self.waiting += len(columns[0])
-        if self.waiting >= KEYS_AT_ONCE and len(self.lists) > 1:
-            self.total()
-
-    def total(self) -> tuple[np.ndarray, ...]:
-        """The distinct keys in ascending order, with their sums."""
-        keys, *counts = (np.concatenate(column) for column in zip(*self.lists))
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        self.lists = [(keys[starts], *(np.add.reduceat(n[order], starts) for n in counts))]
-        self.waiting = 0
-        return self.lists[0]
-
-
 def _rows(part: np.ndarray, keys: np.ndarray, seen: np.ndarray, trained: np.ndarray) -> pa.RecordBatch:
     """One row per part, with its keys and counts as lists."""
     order = np.argsort(part, kind="stable")
@@ -246,16 +222,16 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Whenever a task holds :data:`KEYS_AT_ONCE` distinct keys, it hands their counts on
     and starts anew, so that its memory does not grow with its share of the text.
     """
-    found = {"bytes": Sums(), "words": Sums()}
+    found = {"bytes": Sums(KEYS_AT_ONCE), "words": Sums(KEYS_AT_ONCE)}
 
     def add(kind: str, keys: np.ndarray, training: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Counting equal keys of a small part first keeps the rest short.
         marked, counts = np.unique(keys << 1 | training, return_counts=True)
         sums = found[kind]
         sums.add(marked >> 1, counts, counts * (marked & 1))
-        if sums.waiting == 0 and len(sums.lists[0][0]) >= KEYS_AT_ONCE:
+        if sums.full:
             yield _dealt(kind, sums)
-            found[kind] = Sums()
+            found[kind] = Sums(KEYS_AT_ONCE)
 
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -280,7 +256,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     With each part of contexts goes what it contributes to the nodes of contexts one
     byte shorter than those that keep it together.
     """
-    part, sums = -1, Sums()
+    part, sums = -1, Sums(KEYS_AT_ONCE)
 
     def finished() -> pa.RecordBatch:
         keys, seen, trained = sums.total()
@@ -299,7 +275,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts[start] != part:
                 if sums.lists:
                     yield finished()
-                part, sums = int(parts[start]), Sums()
+                part, sums = int(parts[start]), Sums(KEYS_AT_ONCE)
             rows = batch.slice(start, end - start)
             sums.add(*(rows.column(name).flatten().to_numpy() for name in ("keys", "seen", "trained")))
     if sums.lists:

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplysentry.llm import boilerplate, context_tree, mixing, neighbour_graph, pieces, piecewise_hash, simhash, token_prefixes, toxicity
+from supplysentry.llm import boilerplate, context_tree, mixing, neighbour_graph, phrases, pieces, piecewise_hash, simhash, token_prefixes, toxicity, url_filter
 from supplysentry.sources.tables import read_table
 
-DOCUMENTS, LABELS, EMBEDDINGS = "documents", "labels", "embeddings"
+DOCUMENTS, LABELS, EMBEDDINGS, PAGES = "documents", "labels", "embeddings", "pages"
+# Hosts with the beginning of a path, and what is to happen to the URLs there.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 # File names in the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -70,3 +72,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every twentieth id."""
     return neighbour_graph.nearest(read_table(spark, EMBEDDINGS, tables_dir), F.col("vec_id") % 20 == 0, count=20)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together far more often than by chance."""
+    return phrases.collocations(read_table(spark, DOCUMENTS, tables_dir), least=100, absorbed_percent=100, most=2000)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rules or else by its letters."""
+    return url_filter.judge_urls(read_table(spark, PAGES, tables_dir), URL_RULES)
