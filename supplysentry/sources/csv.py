@@ -8,7 +8,7 @@ Date-like text stays text.  A column with no values at all stays STRING.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,35 +30,65 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """``record, text``: the records of a CSV file whose quoted fields may hold line breaks, numbered from 1.
+
+    The file is read in ranges by many tasks.  A line begins inside a quoted field where
+    the quotes before it are odd in number; that follows from the quotes of the lines
+    before it in its range and of all ranges before.  Such a line goes on with the record
+    of the line before it.  A file that ends inside a quoted field fails.
+    """
+    # Of two lines the one of the earlier range comes first, within a range the one read first.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value"),
+        ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).alias("odd"),
+    )
+    in_range = Window.partitionBy("range").orderBy("line")
+    lines = lines.withColumn("before", F.sum("odd").over(in_range) - F.col("odd"))
+    # One row per range, in a single task: whether it begins inside a field, and the records that begin before it.
+    begin = lambda inside: F.count_if((F.col("before") + inside) % 2 == 0)
+    ranges = lines.groupBy("range").agg(F.sum("odd").alias("quotes"), begin(0).alias("outside"), begin(1).alias("within"))
+    earlier, all_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(F.lit(0))
+    unclosed = F.when(F.sum("quotes").over(all_ranges) % 2 == 1, F.raise_error(F.lit("the file ends inside a quoted field")).cast("int")).otherwise(0)
+    ranges = ranges.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 + unclosed)
+    begun = F.when(F.col("inside") == 1, F.col("within")).otherwise(F.col("outside"))
+    ranges = ranges.withColumn("begun", begun).select(F.col("range").alias("of"), "inside", F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("records"))
+
+    begins = ((F.col("before") + F.col("inside")) % 2 == 0).cast("bigint")
+    lines = lines.join(ranges, F.col("range") == F.col("of")).withColumn("record", F.col("records") + F.sum(begins).over(in_range))
+    gathered = F.array_sort(F.collect_list(F.struct("range", "line", "value")))
+    text = F.array_join(F.transform(gathered, lambda part: part["value"]), "\n")
+    return lines.groupBy("record").agg(F.regexp_replace(text, "\r$", "").alias("text"))
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Every field as text (missing tokens as NULL), columns named from the header verbatim.
 
     Fields holding commas or quotes are double-quoted with quotes doubled.
     ``multi_line`` allows line breaks inside quoted fields, at the cost of
-    reading each file in one task; by default the file is searched for them.
+    two shuffles of the text; by default the file is searched for them.
     A row with more fields than the header fails the job.
     """
     if multi_line is None:
         multi_line = has_quoted_line_breaks(spark, path)
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-    )
-    names = reader.csv(path).columns
-    # One column more than the header has takes the first surplus field.
-    surplus = "surplus field"
-    while surplus in names:
-        surplus += "_"
-    schema = StructType([StructField(name, StringType()) for name in [*names, surplus]])
-    raw = reader.schema(schema).csv(path)
-    problem = F.concat(F.lit("a row has more fields than the header; the first surplus one is: "), F.col(f"`{surplus}`"))
-    checked = lambda name: F.when(F.col(f"`{surplus}`").isNotNull(), F.raise_error(problem).cast("string")).otherwise(_cleaned(name))
-    return raw.select(*[checked(name).alias(name) for name in names])
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+    names = spark.read.options(**options).option("header", True).option("multiLine", multi_line).csv(path).columns
+    # A row whose fields are not as many as the columns is also kept as it stands in ``whole``.
+    columns = [f"field{i}" for i in range(len(names))]
+    schema = StructType([StructField(name, StringType()) for name in [*columns, "whole"]])
+    options["columnNameOfCorruptRecord"] = "whole"
+    if multi_line:
+        records = _records(spark, path).where((F.col("record") > 1) & (F.trim("text") != ""))
+        raw = records.select(F.from_csv("text", schema.simpleString()[len("struct<") : -1].replace(":", " "), options).alias("r")).select("r.*")
+    else:
+        raw = spark.read.options(**options).option("header", True).option("enforceSchema", True).option("columnPruning", False).schema(schema).csv(path)
+    fields = F.size(F.split(F.regexp_replace("whole", '"[^"]*"', ""), ",", -1))
+    surplus = F.col("whole").isNotNull() & (fields > len(names))
+    problem = F.concat(F.lit(f"a row has more fields than the header, which has {len(names)}: "), F.substring("whole", 1, 200))
+    checked = lambda column: F.when(surplus, F.raise_error(problem).cast("string")).otherwise(_cleaned(column))
+    return raw.select(*[checked(column).alias(name) for column, name in zip(columns, names)])
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:

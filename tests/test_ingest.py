@@ -1,8 +1,10 @@
+import csv
 import os
+import random
 
 import pytest
 
-from supplysentry.sources.csv import read_csv
+from supplysentry.sources.csv import NULL_TOKENS, read_csv
 from supplysentry.sources.ingest import create_database, load_directory, load_summary, load_table, table_row_counts
 
 
@@ -82,3 +84,38 @@ def test_surplus_fields_fail_the_file_and_quoted_line_breaks_load(spark, workdir
     assert not manifest["wide.csv"].loaded and "surplus" in manifest["wide.csv"].error
     assert sorted(map(tuple, spark.table(f"{db}.breaks").collect())) == [(1, "two\nlines"), (2, "one")]
     assert [tuple(r) for r in spark.table(f"{db}.short").collect()] == [(1, None)]
+
+
+@pytest.mark.parametrize("row", ["3,4,,99", "3,4,", '3,"4",,', '"3\n5",4,,99', "3,,,"])
+def test_any_surplus_field_fails(spark, workdir, row):
+    path = os.path.join(workdir, "wide.csv")
+    write(path, f"a,b\n1,2\n{row}\n")
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_csv(spark, path).collect()
+
+
+def test_records_with_line_breaks_are_read_in_ranges(spark, workdir):
+    rng = random.Random(1)
+    parts = ["a", "é", ",", '"', "\n", "\n\n", " ", "NA", "\\"]
+    rows = [[str(i), "".join(rng.choice(parts) for _ in range(rng.randint(0, 30))), f"x{i}"] for i in range(400)]
+    rows[200][1] = "long\n" * 2000  # spans several ranges
+    path = os.path.join(workdir, "breaks.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([["n", "some note", "end"], *rows])
+    settings = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        got = sorted(map(tuple, read_csv(spark, path).collect()))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert got == [(int(n), None if note in NULL_TOKENS else note, end) for n, note, end in rows]
+
+
+def test_a_field_that_never_ends_fails_its_file(spark, workdir):
+    path = os.path.join(workdir, "open.csv")
+    write(path, 'a,b\n1,"2\n3,4\n')
+    with pytest.raises(Exception, match="ends inside a quoted field"):
+        read_csv(spark, path).collect()
