@@ -110,11 +110,8 @@ def projected_expiry_waste(visits: DataFrame, inventory: DataFrame, as_of, polic
     )
 
 
-def stock_reallocation_options(visits: DataFrame, inventory: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Warehouses whose stock would expire unused beside those about to run out of the same material of the trial.
-
-    Every pair stands for itself: a surplus appears in full beside each need it could serve.
-    """
+def surplus_and_needs(visits: DataFrame, inventory: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """What each warehouse will not use before it expires, and what others lack to last until the stock-out horizon."""
     waste = projected_expiry_waste(visits, inventory, as_of, policy).where("wasted > 0")
     surplus = waste.groupBy("trial_alias", "material", F.col("location").alias("from_location")).agg(
         F.min("expiry_date").alias("first_expiry"), F.sum("wasted").alias("surplus")
@@ -123,6 +120,15 @@ def stock_reallocation_options(visits: DataFrame, inventory: DataFrame, as_of, p
     needs = sf.shortfall_predictions(visits, inventory, as_of, policy).select(
         "trial_alias", F.col("material_description").alias("material"), F.col("location").alias("to_location"), "severity", lacking.alias("need")
     )
+    return surplus, needs
+
+
+def stock_reallocation_options(visits: DataFrame, inventory: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Warehouses whose stock would expire unused beside those about to run out of the same material of the trial.
+
+    Every pair stands for itself: a surplus appears in full beside each need it could serve.
+    """
+    surplus, needs = surplus_and_needs(visits, inventory, as_of, policy)
     pairs = surplus.join(needs, ["trial_alias", "material"]).where("from_location != to_location")
     columns = ["trial_alias", "material", "from_location", "to_location", "severity", "first_expiry", "surplus", "need"]
     return pairs.select(*columns, F.least("surplus", "need").alias("movable"))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from supplysentry.operators import quality as qu
+from supplysentry.operators.trial_names import match_trial_names
 from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.session import scratch_path, unique_name
-from supplysentry.sources.tables import ALLOCATIONS, EXTRACT_TABLES, INVENTORY, VISITS, read_table
+from supplysentry.sources.tables import ALLOCATIONS, EXTRACT_TABLES, INVENTORY, MONITORING_TABLES, TRIAL_NAMES, VISITS, read_table
 
 
 def allocations_without_inventory(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -41,6 +42,12 @@ def expiry_date_quarantine(spark: SparkSession, tables_dir: str, work_dir: str |
     return spark.read.parquet(result.path)
 
 
+def fuzzy_trial_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trial that each loosely typed name means, among the aliases that the monitoring tables hold."""
+    aliases = [read_table(spark, name, tables_dir).select("trial_alias").distinct() for name in MONITORING_TABLES]
+    return match_trial_names(read_table(spark, TRIAL_NAMES, tables_dir), aliases[0].unionByName(aliases[1]).unionByName(aliases[2]))
+
+
 def visit_date_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit rows with a valid, missing or invalid date."""
     return qu.visit_date_validation(read_table(spark, VISITS, tables_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplysentry.operators.shortfall import SHORTFALL_COLUMNS
 from supplysentry.plans import SNAPSHOT_AS_OF
+from supplysentry.plans import sql_fragments as sq
 from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.session import scratch_path
 from supplysentry.sources.tables import ALLOCATIONS, INVENTORY, VISITS, read_table
 from supplysentry.streaming import expiry as sx
+from supplysentry.streaming import silence
 from supplysentry.streaming import visits as sv
 
 
@@ -51,3 +53,20 @@ def streaming_expiry_alerts(
     root = work_dir or scratch_path(spark, "stream-expiry")
     allocations = _stream(spark, tables_dir, ALLOCATIONS)
     return sx.run_expiry_stream(spark, allocations, read_table(spark, INVENTORY, tables_dir), root, as_of, policy)
+
+
+def streaming_silent_sites(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, work_dir: str | None = None) -> DataFrame:
+    """Sites without visits for 30 days or more, corrected as late visits arrive."""
+    root = work_dir or scratch_path(spark, "stream-silence")
+    table = silence.run_silence_stream(spark, _stream(spark, tables_dir, VISITS), root, as_of)
+    return table.current().select("site_number", "last_visit", "next_visit", "days_silent")
+
+
+STREAMING_SILENT_SITES_SQL = f"""WITH days AS (
+    SELECT DISTINCT site_number, {sq.iso_date('visit_date')} AS day FROM patient_status_and_treatment_report
+    WHERE site_number IS NOT NULL AND {sq.iso_date('visit_date')} <= CAST({sq.AS_OF} AS DATE)
+), gaps AS (
+    SELECT site_number, day AS last_visit, lead(day) OVER (PARTITION BY site_number ORDER BY day) AS next_visit FROM days
+)
+SELECT *, CAST(coalesce(next_visit, CAST({sq.AS_OF} AS DATE)) - last_visit AS INTEGER) AS days_silent
+FROM gaps WHERE coalesce(next_visit, CAST({sq.AS_OF} AS DATE)) - last_visit >= 30"""

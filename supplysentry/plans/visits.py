@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplysentry.functions.dates import daily_runs
+from supplysentry.operators import demand as de
 from supplysentry.operators import visits as vi
 from supplysentry.plans import SNAPSHOT_AS_OF
 from supplysentry.plans import sql_fragments as sq
+from supplysentry.policy import DEFAULT_POLICY, Policy
 from supplysentry.sources.tables import ENROLLMENT, VISITS, read_table
 
 
@@ -30,6 +33,30 @@ def visit_rate_trend_forecast(spark: SparkSession, tables_dir: str, as_of=SNAPSH
     return vi.visit_rate_trend_forecast(read_table(spark, VISITS, tables_dir), as_of)
 
 
+def demand_known_at_run(
+    spark: SparkSession, tables_dir: str, start_date="2025-10-15", end_date="2025-11-13", hour: int = 8, minute: int = 0, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """How far each daily run misjudged a trial's demand, as some visits were entered only later."""
+    return de.demand_known_at_run(read_table(spark, VISITS, tables_dir), daily_runs(start_date, end_date, hour, minute), policy)
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """When each trial's weekly visits moved to a new level during the last 52 weeks."""
+    return de.demand_change_points(read_table(spark, VISITS, tables_dir), as_of)
+
+
+DEMAND_KNOWN_AT_RUN_SQL = f"""WITH {sq.daily_runs_cte('2025-10-15', '2025-11-13')},
+counted AS (
+    SELECT CAST(r.as_of AS DATE) AS run_date, v.trial_alias, v.visit_date[1:7] AS month, v.entered_at <= r.as_of AS known
+    FROM runs r JOIN patient_status_and_treatment_report v
+      ON CAST(v.visit_date AS DATE) >= CAST(CAST(r.as_of AS DATE) - INTERVAL 3 MONTH AS DATE)
+     AND (v.entered_at <= r.as_of OR CAST(v.visit_date AS DATE) <= CAST(r.as_of AS DATE))
+)
+SELECT run_date, trial_alias, count(*) FILTER (WHERE known) AS known_visits, count(*) FILTER (WHERE NOT known) AS missed_visits,
+       CAST(count(*) FILTER (WHERE known) AS DOUBLE) / nullif(count(DISTINCT month) FILTER (WHERE known), 0) * 2.0 / 4.33 AS known_rate,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT month) * 2.0 / 4.33 AS full_rate
+FROM counted GROUP BY run_date, trial_alias"""
+
 MONTHLY_VISIT_COUNTS_SQL = """
 SELECT trial_alias, strftime(CAST(strptime(visit_date, '%Y-%m-%d') AS DATE), '%Y-%m') AS month, count(*) AS visits,
        count(DISTINCT patient) AS patients

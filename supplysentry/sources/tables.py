@@ -15,6 +15,7 @@ ENROLLMENT = "enrollment_rate_report"
 SHIPPING_TIMELINES = "ip_shipping_timelines_report"
 RE_EVALUATIONS = "re_evaluation_report"
 SUBMISSIONS = "regulatory_submission_report"
+TRIAL_NAMES = "trial_name_requests"
 
 MONITORING_TABLES = (ALLOCATIONS, INVENTORY, VISITS)
 EXTRACT_TABLES = (VISITS, INVENTORY, ALLOCATIONS, ORDERS, ENROLLMENT, SHIPPING_TIMELINES)

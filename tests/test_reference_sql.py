@@ -4,7 +4,7 @@ import pytest
 from compare import diff, duckdb_over
 from conftest import data_dir
 
-from supplysentry.plans import expiry, history, quality, report, rollups, shortfall, visits
+from supplysentry.plans import expiry, history, planning, quality, report, rollups, shortfall, streaming, visits
 
 PAIRS = [
     (expiry.expiry_alerts, expiry.EXPIRY_ALERTS_SQL),
@@ -51,6 +51,10 @@ PAIRS = [
     (visits.monthly_visit_counts, visits.MONTHLY_VISIT_COUNTS_SQL),
     (visits.enrollment_months_unpack, visits.ENROLLMENT_MONTHS_UNPACK_SQL),
     (visits.visit_rate_trend_forecast, visits.VISIT_RATE_TREND_FORECAST_SQL),
+    (visits.demand_known_at_run, visits.DEMAND_KNOWN_AT_RUN_SQL),
+    (planning.lot_recall_trace, planning.LOT_RECALL_TRACE_SQL),
+    (planning.site_supply_ledger, planning.SITE_SUPPLY_LEDGER_SQL),
+    (streaming.streaming_silent_sites, streaming.STREAMING_SILENT_SITES_SQL),
     (history.daily_alert_history, history.DAILY_ALERT_HISTORY_SQL),
     (history.daily_alert_counts, history.DAILY_ALERT_COUNTS_SQL),
     (history.alert_first_seen, history.ALERT_FIRST_SEEN_SQL),
