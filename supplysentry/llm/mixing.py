@@ -42,25 +42,47 @@ def targets_by_weight(sources: DataFrame, weights: tuple[float, ...] = (3, 1, 2)
     return rows.select("source", "size", F.least("limit", F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
-def entropy_balanced_rates(sources: DataFrame, most: float = 2.0, tolerance: float = 1e-9, max_steps: int = 60) -> DataFrame:
-    """Add ``rate``, how often the mix takes each document of a source, to ``source, size, target``.
-
-    Among all rates that meet the targets, these keep the distribution over words
-    closest to the corpus in relative entropy.  They have the form ``exp(multiplier of
-    the document's source)``, at most ``most``; the multipliers solve the convex dual,
-    here by Newton steps over all sources at once.
+def entropy_balanced_rates(sizes: DataFrame, targets: DataFrame, most: float = 2.0, tolerance: float = 1e-6, max_steps: int = 100) -> DataFrame:
+    """Add ``rate``, how often the mix takes a document, to ``source, size, documents``, with ``source_size`` and ``target``.
+
+    Among all rates that meet the targets, these stay closest to taking every document
+    once, in relative entropy.  They have the form ``exp(multiplier * size)``, at most
+    ``most``, with one multiplier per source: long documents are tilted most.  Newton steps
+    solve the convex dual.  Gradient and curvature are sums over all documents, where those
+    of one source and size count together; a step that leaves the range known to hold the
+    solution halves that range instead.  Raises an error if a source is still off its
+    target by more than ``tolerance`` of its size after ``max_steps``.
     """
-    found = stored(sources.withColumn("multiplier", F.lit(0.0)))
-    rate = F.least(F.exp("multiplier"), F.lit(most))
-    taken = F.col("size") * rate
-    gap = taken - F.col("target")
+    # Sizes are scaled so that a source's words have 1 on average; sources at their limit need no solution.
+    square = sizes.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("documents") * F.pow("size", F.lit(2))).alias("square"))
+    known = targets.join(square, F.col("source").eqNullSafe(F.col("of"))).select(
+        "of", F.col("size").alias("source_size"), "target", (F.col("size") / F.greatest("square", F.lit(1.0))).alias("scale"), (F.col("target") >= most * F.col("size") * (1 - 1e-9)).alias("full")
+    )
+    start = F.when(F.col("full"), 0.0).otherwise(F.ln(F.greatest(F.col("target") / F.col("source_size"), F.lit(1e-9))))
+    found = stored(known.select("*", start.alias("multiplier"), F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"), F.lit(False).alias("done")))
+
+    scaled = F.col("size") * F.col("scale")
+    tilted = F.exp(F.least(F.col("multiplier") * scaled, F.lit(50.0)))
+    rate = F.when(F.col("full") & (F.col("size") > 0), F.lit(most)).otherwise(F.least(tilted, F.lit(most)))
+    exact = lambda value: F.sum(value.cast("decimal(38,9)")).cast("double")  # the same in whatever order it is added up
+    words = F.col("documents") * F.col("size")
     for _ in range(max_steps):
-        worst = found.agg(F.max(F.when(F.col("size") > 0, F.abs(gap) / F.col("size")))).first()[0]
-        if worst is None or worst < tolerance:
+        rated = sizes.join(found.where("not full and not done"), F.col("source").eqNullSafe(F.col("of")))
+        sums = rated.groupBy("of").agg(exact(words * rate).alias("taken"), exact(F.when(rate < most, words * scaled * rate).otherwise(0.0)).alias("slope"))
+        sums = found.join(sums.withColumnRenamed("of", "same"), F.col("of").eqNullSafe(F.col("same")), "left").withColumn("gap", F.col("taken") - F.col("target"))
+        low = F.when(F.col("gap") < 0, F.col("multiplier")).otherwise(F.col("low"))
+        high = F.when(F.col("gap") > 0, F.col("multiplier")).otherwise(F.col("high"))
+        bounded = sums.withColumns({"low": low, "high": high, "step": F.col("multiplier") - F.try_divide("gap", "slope")})
+        wider = 2 * F.col("multiplier") - F.signum("gap")
+        halved = F.when((F.col("low") > -math.inf) & (F.col("high") < math.inf), (F.col("low") + F.col("high")) / 2).otherwise(wider)
+        following = F.when((F.col("step") > F.col("low")) & (F.col("step") < F.col("high")), F.col("step")).otherwise(halved)
+        done = F.col("full") | F.col("done") | (F.abs("gap") <= tolerance * F.col("source_size"))
+        found = stored(bounded.withColumn("done", done).withColumn("multiplier", F.when(F.col("done"), F.col("multiplier")).otherwise(following)).select(*found.columns))
+        if found.where("not done").isEmpty():
             break
-        step = F.when(taken > 0, F.greatest(F.lit(-2.0), F.least(F.lit(2.0), gap / taken))).otherwise(0.0)
-        found = stored(found.withColumn("multiplier", F.col("multiplier") - step))
-    return found.withColumn("rate", rate).drop("multiplier")
+    else:
+        raise ArithmeticError(f"the rates of some sources did not meet their targets within {max_steps} steps")
+    return sizes.join(found, F.col("source").eqNullSafe(F.col("of"))).select(*sizes.columns, "source_size", "target", rate.alias("rate"))
 
 
 def _round_copies(docs: pd.DataFrame) -> pd.DataFrame:
@@ -85,16 +107,18 @@ def mixed_copies(docs: DataFrame, most: float = 2.0) -> DataFrame:
 
     ``docs`` has ``doc_id, text, source``.  Rows with the same id, source and size are
     one row here, ``rows`` of them, and get equally many copies.  Documents without
-    words count towards no target and are kept or left out by their source's rate.
+    words count towards no target and are kept once.
     """
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size")).groupBy("source", "doc_id", "size")
-    sizes = stored(sizes.agg(F.count("*").alias("rows")))
-    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("size"), F.count("*").alias("documents"))
-    sources = stored(sources)
-    rates = entropy_balanced_rates(targets_by_weight(sources.select("source", "size"), most=most), most)
-    rates = rates.join(sources.select(F.col("source").alias("same"), "documents"), F.col("source").eqNullSafe(F.col("same")))
-    rates = rates.select(F.col("source").alias("of_source"), F.col("size").alias("source_size"), "target", "rate", F.ceil(F.col("documents") / ROUNDED_TOGETHER).alias("groups"))
-    rated = sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    documents = docs.select("doc_id", "source", word_count("text").alias("size")).groupBy("source", "doc_id", "size")
+    documents = stored(documents.agg(F.count("*").alias("rows")))
+    sizes = stored(documents.groupBy("source", "size").agg(F.sum("rows").alias("documents")))
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("size"))
+    rates = entropy_balanced_rates(sizes, targets_by_weight(sources, most=most), most)
+    groups = sizes.groupBy(F.col("source").alias("of")).agg(F.ceil(F.sum("documents") / ROUNDED_TOGETHER).alias("groups"))
+    rates = rates.join(groups, F.col("source").eqNullSafe(F.col("of")))
+    # Joined by size as well, a large source is no single task.
+    rates = rates.select(F.col("source").alias("from"), F.col("size").alias("sized"), "source_size", "target", "rate", "groups")
+    rated = documents.join(rates, F.col("source").eqNullSafe(F.col("from")) & (F.col("size") == F.col("sized")))
     grouped = rated.withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.col("groups"))).groupBy("source", "part")
     columns = ["doc_id", "source", "size", "rows", "source_size", "target", "rate"]
     schema = rated.select(*columns, F.lit(0).cast("bigint").alias("copies")).schema
@@ -109,7 +133,8 @@ def mix(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as its source's target asks, in the columns of ``docs``."""
-    copies = mixed_copies(docs).where("copies > 0").select("doc_id", "source", "size", "copies").toDF("_id", "_source", "_size", "_copies")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")) & (word_count("text") == F.col("_size"))
-    repeated = docs.join(copies, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
-    return repeated.select(*[docs[f"`{c}`"] for c in docs.columns])
+    copies = mixed_copies(docs).where("copies > 0").select("doc_id", "source", "size", "copies")
+    # As one column, the rows can't clash with names used here.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), word_count("text").alias("words"))
+    same = F.col("doc.doc_id").eqNullSafe(copies["doc_id"]) & F.col("doc.source").eqNullSafe(copies["source"]) & (F.col("words") == copies["size"])
+    return rows.join(copies, same).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")

@@ -84,6 +84,33 @@ def test_mix_meets_targets_with_whole_copies(spark, docs, nothing):
     assert mixing.mixed(docs).columns == docs.columns and mixing.mix(nothing).count() == mixing.mixed(nothing).count() == 0
 
 
+def test_rates_equal_a_plain_solution(spark):
+    rng = random.Random(9)
+    sizes = {f"s{i}": Counter(int(math.exp(rng.gauss(4, 1.2))) for _ in range(300)) for i in range(6)}
+    shares = [0.2, 0.9, 1.0, 1.7, 1.99966, 2.0]
+    total = {s: sum(w * n for w, n in c.items()) for s, c in sizes.items()}
+    table = spark.createDataFrame([(s, w, n) for s, c in sizes.items() for w, n in c.items()], "source string, size bigint, documents bigint")
+    targets = spark.createDataFrame([(s, total[s], share * total[s]) for s, share in zip(sizes, shares)], "source string, size bigint, target double")
+    rates = {(r.source, r["size"]): r.rate for r in mixing.entropy_balanced_rates(table, targets).collect()}
+    for (source, counts), share in zip(sizes.items(), shares):
+        low, high = -1.0, 1.0  # the multiplier by halving
+        taken = lambda m: sum(n * w * min(2.0, math.exp(min(m * w, 50))) for w, n in counts.items())
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if taken(middle) < share * total[source] else (low, middle)
+        for w in counts:
+            expected = 2.0 if share == 2.0 and w else min(2.0, math.exp(min(high * w, 50)))
+            assert rates[source, w] == pytest.approx(expected, abs=2e-3)
+    assert len({round(rates["s1", w], 6) for w in sizes["s1"]}) > 50
+    with pytest.raises(ArithmeticError):
+        mixing.entropy_balanced_rates(table, targets, max_steps=2)
+
+
+def test_names_used_inside_may_be_columns(spark):
+    table = spark.createDataFrame([(i, "some words here", "s", 1, 2, 3) for i in range(9)], "doc_id bigint, text string, source string, _id int, copy int, size int")
+    assert mixing.mixed(table).columns == table.columns and mixing.mixed(table).count() > 9
+
+
 def test_prefix_counts_equal_the_library_on_every_prefix(docs, nothing):
     from tokenizers import Tokenizer
 
