@@ -18,24 +18,28 @@ from supplysentry.llm.stored import stored
 
 # Neighbours that each node keeps.
 NEIGHBOURS = 24
-# For the first graph, vectors are compared in cells of about this size, in so many different groupings of them all.
-CELL = 2048
-GROUPINGS = 16
+# For the first, rough graph, vectors are compared in cells of about this size, in so many different groupings of them all.
+CELL = 1024
+GROUPINGS = 12
 PER_GROUPING = 8
 # Descent ends when fewer than this share of all neighbours changed in a step.
 SETTLED = 0.03
 MOST_STEPS = 10
-# A search keeps this many best nodes, and follows so many of them in each step: every step shuffles, so few large ones are faster.
-KEPT = 64
-FOLLOWED = 32
+# A search in up to 10,000 vectors keeps this many best nodes, and follows half of them in each step: every step
+# shuffles, so few large ones are faster.  In more vectors, it keeps more of them, by the square root of their number.
+KEPT = 96
+# Nodes that every search is compared with first, half of them the longest vectors, and how many of these it starts from.
+ENTRIES = 2048
+STARTS = 16
 
 
 @dataclass
 class Graph:
-    """``nodes``: one row per different vector (``node, ids, vector, point``); ``lists``: ``node, near``."""
+    """``nodes``: one row per different vector (``node, ids, vector, point``); ``lists``: ``node, near``; ``size``: nodes."""
 
     nodes: DataFrame
     lists: DataFrame
+    size: int
 
 
 def inner_product(a: Column | str, b: Column | str) -> Column:
@@ -47,13 +51,17 @@ def inner_product(a: Column | str, b: Column | str) -> Column:
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector`` of the rows with an id and a vector that is not zero and holds only finite numbers.
 
-    Vectors of another length than most are left out as well, and repeated rows count once.
+    Where vectors have different lengths, numbers that one of them lacks count as 0.
+    Repeated rows count once.
     """
     v = F.col("embedding")
     fine = ~F.exists(v, lambda x: F.coalesce(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(True))) & F.exists(v, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False))).select("vec_id", v.alias("vector"))
-    length = rows.agg(F.mode(F.size("vector"))).first()[0]
-    return rows.where(F.size("vector") == F.lit(length)).distinct()
+    shortest, longest = rows.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        lacking = F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector")).cast(rows.schema["vector"].dataType)
+        rows = rows.withColumn("vector", F.concat("vector", lacking))
+    return rows.distinct()
 
 
 def _nodes(vectors: DataFrame, ids_kept: int) -> DataFrame:
@@ -173,28 +181,48 @@ def build_graph(vectors: DataFrame, ids_kept: int) -> Graph:
         changed = lists.agg(F.sum(F.size(F.filter("near", lambda e: e["fresh"])))).first()[0] or 0
         if changed <= SETTLED * total:
             break
-    return Graph(nodes, lists)
+    return Graph(nodes, lists, total // NEIGHBOURS)
+
+
+def with_starts(graph: Graph, queries: DataFrame) -> DataFrame:
+    """Add ``starts``, the nodes at which to begin the search for ``vector``: the best of a few thousand, and its own node.
+
+    The longest vectors are among those compared, as they have large inner products with
+    many others and may lie far from these in the graph.
+    """
+    length, order = inner_product("vector", "vector"), F.xxhash64("node")
+    rows = [r for by in (F.desc(length), order) for r in graph.nodes.orderBy(by).limit(ENTRIES // 2).select("node", "vector").collect()]
+    nodes = np.array([r.node for r in rows], np.int64)
+    vectors = np.array([r.vector for r in rows], np.float64)
+
+    @pandas_udf("array<bigint>")
+    def best(asked: pd.Series) -> pd.Series:
+        scores = np.array(asked.to_list(), np.float64) @ vectors.T
+        return pd.Series([np.unique(nodes[np.argsort(-s, kind="stable")[:STARTS]]) for s in scores])
+
+    return queries.withColumn("starts", F.array_union(best("vector"), F.array(F.xxhash64("vector"))))
 
 
 def search(graph: Graph, queries: DataFrame, count: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` nearest ids that greedy search finds for each query.
 
-    ``queries`` has ``query_id, vector, start``; the search begins at the node ``start`` and
+    ``queries`` has ``query_id, vector``; the search begins at a few good nodes and
     follows the neighbours of the best nodes so far until none of these is left to
     follow.  A query's own id is no answer.  Equal scores go by the smaller id.
     """
-    asked = stored(queries.withColumn("query", F.monotonically_increasing_id()))
+    asked = stored(with_starts(graph, queries).withColumn("query", F.monotonically_increasing_id()))
+    most = max(KEPT, 2 * count, math.ceil(KEPT * math.sqrt(graph.size / 10_000)))
     vectors = graph.nodes.select("node", F.col("vector").alias("candidate"))
-    reached = asked.select("query", F.col("start").alias("node"))
+    reached = asked.select("query", F.explode("starts").alias("node"))
     found = None
     while True:
         scored = reached.join(vectors, "node").join(asked.select("query", "vector"), "query")
         scored = scored.select("query", inner_product("vector", "candidate").alias("score"), "node", F.lit(True).alias("open"))
         if found is not None:
             scored = found.select("query", F.explode("kept").alias("k")).select("query", "k.score", "k.node", "k.open").unionByName(scored)
-        kept = F.slice(F.sort_array(F.collect_list(F.struct("score", "node", "open")), asc=False), 1, KEPT)
+        kept = F.slice(F.sort_array(F.collect_list(F.struct("score", "node", "open")), asc=False), 1, most)
         found = scored.groupBy("query").agg(kept.alias("kept"))
-        follow = F.slice(F.filter("kept", lambda k: k["open"]), 1, FOLLOWED)
+        follow = F.slice(F.filter("kept", lambda k: k["open"]), 1, most // 2)
         found = stored(found.withColumn("follow", F.transform(follow, lambda k: k["node"])))
         following = found.where(F.size("follow") > 0)
         if following.isEmpty():
@@ -215,12 +243,10 @@ def search(graph: Graph, queries: DataFrame, count: int) -> DataFrame:
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
     """The ``count`` nearest other rows for every row of ``vectors`` (``vec_id, embedding``) that ``is_query`` picks.
 
-    The search starts from a query's own node, so it suits vectors of about the same
-    length, as embeddings have.  Where lengths differ widely, much longer vectors than
-    the query's are often missed.  Rows without an id or a usable vector (see
+    Vectors may differ in length.  Rows without an id or a usable vector (see
     :func:`usable`) take no part.  Other columns are not read.
     """
     rows = stored(usable(vectors))
     graph = build_graph(rows, count + 1)
-    queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", F.xxhash64("vector").alias("start"))
+    queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector")
     return search(graph, queries, count)

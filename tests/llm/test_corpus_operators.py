@@ -365,3 +365,39 @@ def test_nearest_vectors_against_all(spark):
         assert sorted(got[q]) == list(range(1, 21)) and q not in got[q].values()
     assert len(got) == 150 and hits >= 0.9 * 150 * 20
     assert neighbour_graph.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def unequal_vectors(spark, size, longest):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((size, 12))
+    vectors *= rng.uniform(1, longest, (size, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>"), scores
+
+
+def test_largest_inner_products_of_unequal_vectors(spark):
+    table, scores = unequal_vectors(spark, 3000, 4)
+    found = neighbour_graph.nearest(table, F.col("vec_id") % 20 == 0).collect()
+    assert sum(r.vec_id in np.argsort(-scores[r.query_id])[:20] for r in found) >= 0.9 * 150 * 20
+
+
+def test_descent_mends_a_rough_graph(spark, monkeypatch):
+    table, scores = unequal_vectors(spark, 1500, 1)
+    monkeypatch.setattr(neighbour_graph, "CELL", 48)
+    monkeypatch.setattr(neighbour_graph, "GROUPINGS", 2)
+
+    def right():
+        graph = neighbour_graph.build_graph(neighbour_graph.usable(table), 1)
+        ids = {r.node: r.ids[0] for r in graph.nodes.select("node", "ids").collect()}
+        return np.mean([ids[e.other] in np.argsort(-scores[ids[r.node]])[:24] for r in graph.lists.collect() for e in r.near])
+
+    mended = right()
+    monkeypatch.setattr(neighbour_graph, "MOST_STEPS", 0)
+    assert mended > 0.9 and right() < 0.6
+
+
+def test_vectors_with_missing_numbers_at_the_end(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0]), (2, [0.0, 1.0, 5.0]), (3, [0.0, 0.0])]
+    got = neighbour_graph.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0).collect()
+    assert [tuple(r) for r in sorted(got, key=lambda r: r["rank"])] == [(0, 1, 2, 2.0), (0, 2, 1, 1.0)]
