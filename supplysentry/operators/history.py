@@ -16,11 +16,16 @@ the runs whose look-back window contains that day.  Summing per (trial, run)
 then gives exactly the per-run visit, distinct-patient and active-month
 counts without a join to a calendar.  Stock is aggregated once and expanded
 over the runs before the equi-join to demand on (trial, run).
+
+Questions about single alerts over time (when first seen, when worse, in which
+episodes) are answered from timelines: one row per alert with an array that has
+one entry per day.  An expiry alert's timeline follows from its earliest expiry
+date, so alerts are reduced before they are spread over the days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import datetime as dt
@@ -43,7 +48,7 @@ from supplysentry.functions.measures import safe_ratio
 from supplysentry.operators import alerts as al
 from supplysentry.operators import expiry as ex
 from supplysentry.operators import shortfall as sf
-from supplysentry.policy import ALERT_TYPES, CRITICAL, DEFAULT_POLICY, HIGH, MEDIUM, Policy
+from supplysentry.policy import ALERT_TYPES, CRITICAL, DEFAULT_POLICY, EXPIRY_ALERT, HIGH, MEDIUM, Policy
 
 RUN_COLUMNS = ["as_of", "run_date"]
 
@@ -66,15 +71,19 @@ def alerting_runs(expiry_date: Column, runs: list[dt.datetime], horizon_days: in
     return F.slice(array, skipped + 1, F.lit(n) - skipped)
 
 
+def expiring_pairs(allocations: DataFrame, inventory: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Open allocations with the inventory rows of their lot that alert on any of ``runs``."""
+    dated = ex.dated_inventory(inventory)
+    # A row alerts on some run exactly when it alerts on the latest one.
+    lots = dated.where(days_until(F.col("expiry_date"), F.lit(max(runs))) <= policy.expiry_horizon_days)
+    return ex.allocated_lots(ex.open_orders(allocations, policy), lots)
+
+
 def expiry_history(allocations: DataFrame, inventory: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Expiry alerts of every run in ``runs``, with ``as_of`` and ``run_date`` columns."""
     horizon = policy.expiry_horizon_days
-    dated = ex.dated_inventory(inventory)
-    # A row alerts on some run exactly when it alerts on the latest one.
-    lots = dated.where(days_until(F.col("expiry_date"), F.lit(max(runs))) <= horizon)
-    pairs = ex.allocated_lots(ex.open_orders(allocations, policy), lots)
     per_run = (
-        pairs.withColumn("as_of", F.explode(alerting_runs(F.col("expiry_date"), runs, horizon)))
+        expiring_pairs(allocations, inventory, runs, policy).withColumn("as_of", F.explode(alerting_runs(F.col("expiry_date"), runs, horizon)))
         .withColumn("days_until_expiry", days_until(F.col("expiry_date"), F.col("as_of")))
         .withColumn("run_date", utc_date(F.col("as_of")))
     )
@@ -181,16 +190,86 @@ def with_identity(alerts: DataFrame) -> DataFrame:
     return with_order.withColumn("severity_rank", severity_rank(F.col("severity")))
 
 
-def first_seen(history: DataFrame) -> DataFrame:
-    """Per alert identity: first and last run date, and the number of distinct run dates."""
-    return (
-        with_identity(history)
-        .groupBy(*al.IDENTITY_COLUMNS)
-        .agg(
-            F.min("run_date").alias("first_run_date"),
-            F.max("run_date").alias("last_run_date"),
-            F.count_distinct("run_date").alias("days_alerted"),
-        )
+def timelines(history: DataFrame) -> DataFrame:
+    """One row per alert identity in ``history`` with ``days``: its run dates in order, each with the most urgent severity rank.
+
+    The array is at most as long as the range of runs.
+    """
+    daily = with_identity(history).groupBy(*al.IDENTITY_COLUMNS, "run_date").agg(F.max("severity_rank").alias("rank"))
+    return daily.groupBy(*al.IDENTITY_COLUMNS).agg(F.array_sort(F.collect_list(F.struct("run_date", "rank"))).alias("days"))
+
+
+def expiry_timelines(allocations: DataFrame, inventory: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`timelines` of the expiry alerts of daily ``runs``, without a row per alert and day.
+
+    Of all rows that share an identity, the one that expires first alerts whenever any of
+    them does, and is the most urgent.
+    """
+    shared = [c for c in al.IDENTITY_COLUMNS if c != "alert_type"]
+    earliest = expiring_pairs(allocations, inventory, runs, policy).groupBy(*shared).agg(F.min("expiry_date").alias("expiry_date"))
+    expiry = F.col("expiry_date")
+
+    def day(run: Column) -> Column:
+        severity = ex.expiry_severity(days_until(expiry, run), policy)
+        return F.struct(utc_date(run).alias("run_date"), severity_rank(severity).alias("rank"))
+
+    days = F.transform(alerting_runs(expiry, runs, policy.expiry_horizon_days), day)
+    return earliest.select(F.lit(EXPIRY_ALERT).alias("alert_type"), *shared, days.alias("days"))
+
+
+def alert_timelines(
+    allocations: DataFrame, inventory: DataFrame, visits: DataFrame, runs: list[dt.datetime], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """:func:`timelines` of both detectors over daily ``runs``."""
+    short = shortfall_history(visits, inventory, runs, policy)
+    for missing in ("batch_lot", "order_id"):
+        short = short.withColumn(missing, F.lit(None).cast("string"))
+    return expiry_timelines(allocations, inventory, runs, policy).unionByName(timelines(short))
+
+
+def first_seen(alerts: DataFrame) -> DataFrame:
+    """Per alert of ``alerts`` (:func:`timelines`): first and last run date, and the number of run dates."""
+    return alerts.select(
+        *al.IDENTITY_COLUMNS,
+        F.element_at("days", 1)["run_date"].alias("first_run_date"),
+        F.element_at("days", -1)["run_date"].alias("last_run_date"),
+        F.size("days").cast("long").alias("days_alerted"),
+    )
+
+
+def severity_escalations(alerts: DataFrame) -> DataFrame:
+    """Alerts and run dates of ``alerts`` (:func:`timelines`) where the severity is more urgent than on the previous day."""
+    earlier, later = F.slice("days", 1, F.size("days") - 1), F.slice("days", 2, F.size("days") - 1)
+    steps = alerts.select(*al.IDENTITY_COLUMNS, F.explode(F.arrays_zip(earlier.alias("earlier"), later.alias("later"))).alias("step"))
+    steps = steps.select(*al.IDENTITY_COLUMNS, "step.earlier", "step.later")
+    worse = (F.col("earlier.run_date") == F.date_sub("later.run_date", 1)) & (F.col("later.rank") > F.col("earlier.rank"))
+    return steps.where(worse).select(
+        *al.IDENTITY_COLUMNS,
+        F.col("later.run_date").alias("run_date"),
+        rank_severity(F.col("earlier.rank")).alias("from_severity"),
+        rank_severity(F.col("later.rank")).alias("to_severity"),
+    )
+
+
+def episodes(alerts: DataFrame) -> DataFrame:
+    """Unbroken runs of alerting days of ``alerts`` (:func:`timelines`), one row each.
+
+    Returns the identity with ``episode`` (1 for the alert's first), ``first_run_date``,
+    ``last_run_date``, ``days`` and ``worst_severity``.
+    """
+    starts = lambda d, i: F.coalesce(F.get("days", i - 1)["run_date"] != F.date_sub(d["run_date"], 1), F.lit(True))
+    ends = lambda d, i: F.coalesce(F.get("days", i + 1)["run_date"] != F.date_add(d["run_date"], 1), F.lit(True))
+    spans = F.arrays_zip(F.filter("days", starts).alias("first"), F.filter("days", ends).alias("last"))
+    found = alerts.select(*al.IDENTITY_COLUMNS, "days", F.posexplode(spans).alias("place", "span"))
+    found = found.select(*al.IDENTITY_COLUMNS, "days", "place", F.col("span.first.run_date").alias("first"), F.col("span.last.run_date").alias("last"))
+    worst = F.array_max(F.transform("days", lambda d: F.when(d["run_date"].between(F.col("first"), F.col("last")), d["rank"])))
+    return found.select(
+        *al.IDENTITY_COLUMNS,
+        (F.col("place") + 1).alias("episode"),
+        F.col("first").alias("first_run_date"),
+        F.col("last").alias("last_run_date"),
+        (F.date_diff("last", "first") + 1).alias("days"),
+        rank_severity(worst).alias("worst_severity"),
     )
 
 
@@ -212,25 +291,6 @@ def new_and_resolved(history: DataFrame, previous: Column, current: Column) -> D
     )
 
 
-def severity_escalations(history: DataFrame) -> DataFrame:
-    """Identity and run date where the severity is more urgent than on the previous day's run.
-
-    Each identity's partition holds one row per run date, so the window is
-    bounded by the length of the run range.
-    """
-    daily = with_identity(history).groupBy(*al.IDENTITY_COLUMNS, "run_date").agg(F.max("severity_rank").alias("_rank"))
-    w = Window.partitionBy(*al.IDENTITY_COLUMNS).orderBy("run_date")
-    compared = daily.withColumn("_prev_date", F.lag("run_date").over(w)).withColumn("_prev_rank", F.lag("_rank").over(w))
-    return compared.where(
-        (F.col("_prev_date") == F.date_sub(F.col("run_date"), 1)) & (F.col("_rank") > F.col("_prev_rank"))
-    ).select(
-        *al.IDENTITY_COLUMNS,
-        "run_date",
-        rank_severity(F.col("_prev_rank")).alias("from_severity"),
-        rank_severity(F.col("_rank")).alias("to_severity"),
-    )
-
-
 def daily_counts(history: DataFrame, run_dates: Column) -> DataFrame:
     """Per run date in ``run_dates`` and alert type, counts by severity; zero rows are present."""
     counts = history.groupBy("run_date", "alert_type").agg(

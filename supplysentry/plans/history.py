@@ -22,6 +22,12 @@ def history_alerts(spark: SparkSession, tables_dir: str, runs, policy: Policy =
     return hi.alert_history(inputs.allocations, inputs.inventory, inputs.visits, runs, policy)
 
 
+def history_timelines(spark: SparkSession, tables_dir: str, start_date, end_date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each alert of the daily runs with its alerting days."""
+    inputs = read_monitoring_inputs(spark, tables_dir)
+    return hi.alert_timelines(inputs.allocations, inputs.inventory, inputs.visits, daily_runs(start_date, end_date), policy)
+
+
 def daily_alert_history(
     spark: SparkSession,
     tables_dir: str,
@@ -42,7 +48,7 @@ def daily_alert_history(
 
 def alert_first_seen(spark: SparkSession, tables_dir: str, start_date=HISTORY_START, end_date=HISTORY_END, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """When each alert first and last appeared over the daily runs, and on how many days."""
-    return hi.first_seen(history_alerts(spark, tables_dir, daily_runs(start_date, end_date), policy))
+    return hi.first_seen(history_timelines(spark, tables_dir, start_date, end_date, policy))
 
 
 def new_and_resolved_alerts(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -56,7 +62,15 @@ def new_and_resolved_alerts(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT
 
 def severity_escalations(spark: SparkSession, tables_dir: str, start_date=HISTORY_START, end_date=HISTORY_END, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Alerts whose severity worsened from one daily run to the next."""
-    return hi.severity_escalations(history_alerts(spark, tables_dir, daily_runs(start_date, end_date), policy))
+    return hi.severity_escalations(history_timelines(spark, tables_dir, start_date, end_date, policy))
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str, start_date=HISTORY_START, end_date=HISTORY_END, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Unbroken spells of days on which each alert was raised, with their worst severity.
+
+    Shows which alerts come and go, and how long each spell lasted.
+    """
+    return hi.episodes(history_timelines(spark, tables_dir, start_date, end_date, policy))
 
 
 def daily_alert_counts(spark: SparkSession, tables_dir: str, start_date=HISTORY_START, end_date=HISTORY_END, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -106,3 +120,14 @@ FROM daily c JOIN daily p
  AND c.material_description IS NOT DISTINCT FROM p.material_description AND c.order_id IS NOT DISTINCT FROM p.order_id
  AND p.run_date = c.run_date - INTERVAL 1 DAY
 WHERE c.r > p.r"""
+
+ALERT_EPISODES_SQL = f"""WITH {sq.daily_runs_cte()}, {sq.union_ctes(runs='runs')},
+daily AS (SELECT {_IDENTITY}, CAST(as_of AS DATE) AS run_date, max({sq.SEVERITY_RANK}) AS r FROM alerts GROUP BY ALL),
+numbered AS (SELECT *, run_date - CAST(row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY run_date) AS INTEGER) AS spell FROM daily),
+spells AS (
+    SELECT {_IDENTITY}, min(run_date) AS first_run_date, max(run_date) AS last_run_date, count(*) AS days, max(r) AS r
+    FROM numbered GROUP BY {_IDENTITY}, spell
+)
+SELECT {_IDENTITY}, row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY first_run_date) AS episode,
+       first_run_date, last_run_date, days, {sq.RANK_SEVERITY.format(r='r')} AS worst_severity
+FROM spells"""

@@ -33,7 +33,7 @@ def test_each_day_equals_a_single_run(spark):
 
 def test_escalations_and_first_seen(spark):
     a, i, v = inputs(spark)
-    history = hi.alert_history(a, i, v, daily_runs("2025-11-12", "2025-11-16"))
+    history = hi.alert_timelines(a, i, v, daily_runs("2025-11-12", "2025-11-16"))
     esc = {(r.batch_lot, r.run_date, r.from_severity, r.to_severity) for r in hi.severity_escalations(history).collect()}
     # LOT-1 expires 2025-12-14: 30 days (HIGH) on 11-13, 29 days (CRITICAL) on 11-14.
     assert ("LOT-1", dt.date(2025, 11, 14), "HIGH", "CRITICAL") in esc
@@ -41,6 +41,24 @@ def test_escalations_and_first_seen(spark):
     assert seen["LOT-2"][1] == seen["LOT-1"][1] == 5
 
 
+def test_timelines_equal_those_of_the_whole_history(spark):
+    a, i, v = inputs(spark)
+    # The same lot and order twice: the row that expires first decides.
+    i = i.unionByName(frames(spark, [], [inventory("LOT-2", "2025-12-20")], [])[1])
+    runs = daily_runs("2025-11-01", "2025-11-30")
+    got, want = hi.alert_timelines(a, i, v, runs), hi.timelines(hi.alert_history(a, i, v, runs))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_episodes_end_at_gaps(spark):
+    # Made up for the test: an alert on days 1, 2, 4 and 6 to 8, worst on day 7, and one on a single day.
+    rows = [("LOT-1", day, "CRITICAL" if day == 7 else "MEDIUM") for day in (1, 2, 4, 6, 7, 8)] + [("LOT-2", 3, "HIGH")]
+    history = spark.createDataFrame([("EXPIRY_ALERT", "CT-1", None, lot, "kit", "DO-1", dt.date(2025, 11, day), sev) for lot, day, sev in rows],
+                                    "alert_type string, trial_alias string, location string, batch_lot string, material_description string, order_id string, run_date date, severity string")
+    found = {(r.batch_lot, r.episode, r.first_run_date.day, r.last_run_date.day, r["days"], r.worst_severity) for r in hi.episodes(hi.timelines(history)).collect()}
+    assert found == {("LOT-1", 1, 1, 2, 2, "MEDIUM"), ("LOT-1", 2, 4, 4, 1, "MEDIUM"), ("LOT-1", 3, 6, 8, 3, "CRITICAL"), ("LOT-2", 1, 3, 3, 1, "HIGH")}
+
+
 def test_backfill_resumes_without_repeating_days(spark, workdir):
     a, i, v = inputs(spark)
     folder = os.path.join(workdir, "in")

@@ -60,6 +60,7 @@ PAIRS = [
     (history.alert_first_seen, history.ALERT_FIRST_SEEN_SQL),
     (history.new_and_resolved_alerts, history.NEW_AND_RESOLVED_ALERTS_SQL),
     (history.severity_escalations, history.SEVERITY_ESCALATIONS_SQL),
+    (history.alert_episodes, history.ALERT_EPISODES_SQL),
 ]
 
 _CONNECTIONS = {}
