@@ -10,6 +10,8 @@ from supplysentry.llm.stored import stored
 # HyperLogLog registers as a power of two, and the estimate's relative error with a wide safety margin.
 SKETCH_BITS = 11
 MARGIN = 0.12
+# A line may stand in most texts, so its texts are dealt out over this many parts where lines meet the shared ones.
+PARTS = 32
 
 
 def _line_hash(line: Column) -> Column:
@@ -38,10 +40,11 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1)
     )
     sure = F.col("sites") > min_sites * (1 + MARGIN) + 1
+    # Repeated pairs go first: what is left of a line near the threshold is a row for each of its few sites.
     exact = (
         lines.select("line", "site")
-        .join(spread.where(~sure), "line", "left_semi")
         .distinct()
+        .join(spread.where(~sure), "line", "left_semi")
         .groupBy("line")
         .agg(F.count("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
@@ -63,7 +66,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, text: str = "text"
     texts = stored(docs.where(F.col(text).isNotNull()).select(key.alias("text_key"), F.col(site).cast("string").alias("site"), hashes.alias("lines")))
     lines = texts.select("text_key", "site", F.explode("lines").alias("line"))
     shared = widespread_lines(lines, min_sites)
-    cuts = lines.join(shared, "line").groupBy("text_key").agg(F.collect_set("line").alias("cut"))
+    parted = lines.select("text_key", "line").distinct().withColumn("part", F.pmod(F.xxhash64("text_key"), F.lit(PARTS)))
+    everywhere = shared.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")).alias("part"))
+    cuts = parted.join(everywhere, ["line", "part"]).groupBy("text_key").agg(F.collect_set("line").alias("cut"))
     # Which lines go depends on the text alone, so equal texts share one row here; the
     # columns are renamed because those of docs may have any name.
     cuts = cuts.toDF("_text_key_of_cut", "_cut_lines")

@@ -401,3 +401,27 @@ def test_vectors_with_missing_numbers_at_the_end(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0]), (2, [0.0, 1.0, 5.0]), (3, [0.0, 0.0])]
     got = neighbour_graph.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in sorted(got, key=lambda r: r["rank"])] == [(0, 1, 2, 2.0), (0, 2, 1, 1.0)]
+
+
+def test_boilerplate_equals_a_plain_count_of_sites(spark):
+    # Made up for the test: one line on every page, lines on about 10 sites, and many copies of one text.
+    rng = random.Random(3)
+    rows = [(1000, None, "s1"), (1001, "", None)]
+    for i in range(1000):
+        near = [f"near {k}" for k in range(40) if i % 20 < 6 + k % 9 and rng.random() < 0.3]
+        text = "\n".join([f"line {rng.randrange(10**6)}", "everywhere", *near]) if i % 3 else "one copied page\neverywhere\nnear 1"
+        rows.append((i, text, f"s{i % 20}"))
+    sites, texts = {}, {}
+    for _, text, site in rows:
+        for line in {part.strip() for part in (text or "").split("\n")} - {""}:
+            sites.setdefault(line, set()).add(site)
+            texts.setdefault(line, set()).add(text)
+    shared = {line for line in sites if len(sites[line] - {None}) >= 10 and len(texts[line]) > 1}
+    assert 2 < len(shared) < 41
+
+    def plain(text):
+        kept = [line for line in (text or "").split("\n") if line.strip() not in shared]
+        return "\n".join(kept) if any(line.strip() for line in kept) else text
+
+    cleaned = boilerplate.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {doc_id: plain(text) for doc_id, text, _ in rows}
