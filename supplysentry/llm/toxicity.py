@@ -8,6 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -63,11 +64,17 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+def _document_counts(docs: list[np.ndarray]) -> np.ndarray:
+    """In how many documents each bucket occurs, counted one by one to need no joint copy of them all."""
+    counts = np.zeros(1 << BUCKET_BITS, np.int32)
+    for found in docs:
+        counts[found] += 1
+    return counts
+
+
 def _choose_buckets(positive: list[np.ndarray], unlabelled: list[np.ndarray], features: int) -> np.ndarray:
     """The buckets whose document frequency in toxic text exceeds that in unlabelled text most significantly."""
-    size = 1 << BUCKET_BITS
-    p = np.bincount(np.concatenate(positive), minlength=size)
-    u = np.bincount(np.concatenate(unlabelled), minlength=size)
+    p, u = _document_counts(positive), _document_counts(unlabelled)
     candidates = np.flatnonzero(p >= 3)
     p, u = p[candidates], u[candidates]
     pooled = (p + u) / (len(positive) + len(unlabelled))
@@ -143,8 +150,9 @@ def fit(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: i
         # The sample is chosen from ids alone; its few ids then pick their texts where these lie.
         chosen = ids.withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(count).select("doc_id").distinct()
         found = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", features("text").alias("f"))
-        rows = found.toArrow().sort_by("doc_id").column("f").combine_chunks()
-        return [np.asarray(x.values) for x in rows][:count]
+        table = found.toArrow()
+        rows = [np.asarray(x.values) for x in table.column("f")]
+        return [rows[i] for i in pc.sort_indices(table, [("doc_id", "ascending")]).to_pylist()[:count]]
 
     return train(some(toxic, positives), some(ids, unlabelled), prior)
 
