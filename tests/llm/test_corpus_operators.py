@@ -397,6 +397,19 @@ def test_descent_mends_a_rough_graph(spark, monkeypatch):
     assert mended > 0.9 and right() < 0.6
 
 
+def test_shards_are_searched_in_blocks_without_moving_vectors_in_each_step(spark, monkeypatch):
+    table, scores = unequal_vectors(spark, 2000, 2)
+    monkeypatch.setattr(neighbour_graph, "SHARD", 500)
+    monkeypatch.setattr(neighbour_graph, "QUERIES", 40)
+    found = neighbour_graph.nearest(table, F.col("vec_id") % 20 == 0)
+    plan = found._jdf.queryExecution().toString()
+    assert plan.split("== Physical Plan ==")[1].count("Exchange") <= 5
+    rows = found.collect()
+    assert len({(r.query_id, r["rank"]) for r in rows}) == len(rows) == 2000
+    assert sum(r.vec_id == np.argsort(-scores[r.query_id])[r["rank"] - 1] for r in rows) >= 0.9 * 2000
+    assert all(r.score == pytest.approx(scores[r.query_id, r.vec_id]) for r in rows)
+
+
 def test_vectors_with_missing_numbers_at_the_end(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0]), (2, [0.0, 1.0, 5.0]), (3, [0.0, 0.0])]
     got = neighbour_graph.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") == 0).collect()
