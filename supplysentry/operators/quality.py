@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType, VariantType
 
 from supplysentry.functions.dates import MICROS_PER_DAY, date_start_micros, floor_div, parse_iso_date, parse_iso_date_strict
 from supplysentry.operators import expiry as ex
@@ -51,12 +52,31 @@ def visit_date_validation(visits: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rows")) for r in VISIT_DATE_REASONS])).alias("_r")).select("_r.reason", "_r.rows")
 
 
+def _row_key(table: DataFrame) -> list[Column]:
+    """Short columns that are equal exactly where whole rows are (NULL equal to NULL).
+
+    Plain values go into one SHA-256 digest, each with its length before it; nested ones stay as they are.
+    """
+    plain, nested = [], []
+    for field in table.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (FloatType, DoubleType)):
+            value = value + F.lit(0.0).cast(field.dataType)  # makes -0.0 equal to 0.0
+        if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):
+            nested.append(value)
+        else:
+            text = value.cast("string")
+            plain.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return [F.unhex(F.sha2(F.concat(F.lit(""), *plain), 256)).alias("_digest"), *nested]
+
+
 def duplicate_rows(name: str, table: DataFrame) -> DataFrame:
     """Row count, distinct rows (every column compared, NULL equal to NULL) and repeats of one table.
 
-    Grouping by all columns collapses copies on the map side before the shuffle.
+    Grouping collapses copies on the map side before the shuffle.  Rows are grouped by digests, as
+    a well compressed file holds more rows than a task has memory for.
     """
-    per_row = table.groupBy(*[F.col(f"`{c}`") for c in table.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = table.groupBy(*_row_key(table)).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(name).alias("table_name"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),

@@ -61,6 +61,15 @@ def test_allocations_without_inventory_keep_null_lots_and_repeats(spark):
     assert got == ["", "LOT-X", "LOT-X"]
 
 
+def test_duplicate_rows_are_grouped_by_short_keys(spark):
+    rows = [("a", None, 0.0, [1]), ("a", None, -0.0, [1]), (None, "a", 0.0, [1]), ("a", None, 0.0, [2]), ("1:a", "", None, None), ("1", ":a", None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double, `a.b` array<int>")
+    counted = qu.duplicate_rows("t", df)
+    assert tuple(counted.first()) == ("t", 6, 5, 1)
+    shuffled = [line for line in counted._jdf.queryExecution().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("x#" in line or "y#" in line for line in shuffled)
+
+
 def test_duplicate_rows_compare_nulls_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a")], "k int, v string")
     r = qu.duplicate_rows("t", df).collect()[0]
