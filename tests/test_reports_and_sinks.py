@@ -9,7 +9,7 @@ from supplysentry.operators import alerts as al
 from supplysentry.operators import expiry as ex
 from supplysentry.operators import shortfall as sf
 from supplysentry.plans import cycle
-from supplysentry.sinks.findings import read_findings, save_findings
+from supplysentry.sinks.findings import findings_rows, read_findings, save_findings, write_findings
 from supplysentry.sinks.payload import read_payload_summary, write_payload
 
 AS_OF = "2025-11-13T08:00:00"
@@ -102,6 +102,18 @@ def test_two_saves_double_the_rows_with_unique_ids(spark, workdir):
     assert rows.where(F.col("email_sent") | F.col("acknowledged") | F.col("acknowledged_by").isNotNull()).count() == 0
 
 
+def test_many_runs_are_stored_small_and_unsorted(spark, workdir):
+    path, key = os.path.join(workdir, "findings"), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    alerts = sample(spark).limit(1).crossJoin(spark.range(0, 40_000, 1, 2).select((F.col("id") % 4).alias("day")))
+    as_of = F.timestamp_seconds(F.lit(1_763_000_000) + F.col("day") * 86_400)
+    write_findings(findings_rows(alerts, as_of), path)
+    stored = read_findings(spark, path)
+    assert stored.select("id").distinct().count() == 40_000 and stored.select("run_date").distinct().count() == 4
+    assert sum(map(os.path.getsize, glob.glob(f"{path}/*/*/*.parquet"))) < 20 * 40_000
+    assert spark.conf.get(key) == before
+
+
 def test_monitoring_cycle_reports_what_it_wrote(spark, workdir):
     tables = write_tables(
         spark,
