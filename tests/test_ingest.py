@@ -119,3 +119,9 @@ def test_a_field_that_never_ends_fails_its_file(spark, workdir):
     write(path, 'a,b\n1,"2\n3,4\n')
     with pytest.raises(Exception, match="ends inside a quoted field"):
         read_csv(spark, path).collect()
+
+
+def test_records_with_line_breaks_are_not_shuffled(spark, workdir):
+    path = os.path.join(workdir, "breaks.csv")
+    write(path, "n,note\n" + "".join(f'{i},"line\n{i}"\n' for i in range(30_000)))
+    assert [r.n for r in read_csv(spark, path).collect()] == list(range(30_000))
