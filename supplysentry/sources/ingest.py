@@ -71,6 +71,8 @@ class ExtractFile:
 def list_extracts(spark: SparkSession, directory: str) -> list[ExtractFile]:
     """``*.csv`` files directly in ``directory`` (suffix case-sensitive), in name order.
 
+    A folder of that name counts as one file: the files in it are its parts, each with the
+    header, as Spark and other distributed jobs write them.
     Raises when the directory is missing or holds no such file.
     """
     jvm = spark._jvm
@@ -78,10 +80,11 @@ def list_extracts(spark: SparkSession, directory: str) -> list[ExtractFile]:
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
         raise FileNotFoundError(f"extract directory not found: {directory}")
+    size = lambda s: s.getLen() if s.isFile() else sum(part.getLen() for part in fs.listStatus(s.getPath()) if not part.getPath().getName().startswith(("_", ".")))
     files = [
-        ExtractFile(s.getPath().getName(), s.getPath().toString(), int(s.getLen()))
+        ExtractFile(s.getPath().getName(), s.getPath().toString(), int(size(s)))
         for s in fs.listStatus(path)
-        if s.isFile() and s.getPath().getName().endswith(".csv")
+        if s.getPath().getName().endswith(".csv")
     ]
     if not files:
         raise FileNotFoundError(f"no .csv files in {directory}")

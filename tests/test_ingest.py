@@ -121,6 +121,19 @@ def test_a_field_that_never_ends_fails_its_file(spark, workdir):
         read_csv(spark, path).collect()
 
 
+def test_an_extract_in_parts_loads_as_one_table(spark, workdir):
+    src = os.path.join(workdir, "src")
+    os.makedirs(os.path.join(src, "in-parts.csv"))
+    os.makedirs(os.path.join(src, "none.csv"))
+    write(os.path.join(src, "in-parts.csv", "part-0.csv"), 'n,note\n1,"two\nlines"\n2,one\n')
+    write(os.path.join(src, "in-parts.csv", "part-1.csv"), 'n,note\n3,"a ""b""\n"\n')
+    write(os.path.join(src, "in-parts.csv", "_SUCCESS"), "")
+    db = create_database(spark, "parts_db", os.path.join(workdir, "db"))
+    manifest = [tuple(r)[:4] for r in load_directory(spark, src, db).collect()]
+    assert manifest == [("in-parts.csv", "in_parts", True, 3), ("none.csv", "none", False, None)]
+    assert sorted(map(tuple, spark.table(f"{db}.in_parts").collect())) == [(1, "two\nlines"), (2, "one"), (3, 'a "b"\n')]
+
+
 def test_records_with_line_breaks_are_not_shuffled(spark, workdir):
     path = os.path.join(workdir, "breaks.csv")
     write(path, "n,note\n" + "".join(f'{i},"line\n{i}"\n' for i in range(30_000)))
