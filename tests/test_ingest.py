@@ -132,6 +132,7 @@ def test_an_extract_in_parts_loads_as_one_table(spark, workdir):
     manifest = [tuple(r)[:4] for r in load_directory(spark, src, db).collect()]
     assert manifest == [("in-parts.csv", "in_parts", True, 3), ("none.csv", "none", False, None)]
     assert load_summary(load_directory(spark, src, db)).first().total_rows == 3
+    assert [tuple(r) for r in table_row_counts(spark, db).collect()] == [("in_parts", 3)]
     assert sorted(map(tuple, spark.table(f"{db}.in_parts").collect())) == [(1, "two\nlines"), (2, "one"), (3, 'a "b"\n')]
 
 
