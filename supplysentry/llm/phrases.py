@@ -26,9 +26,9 @@ from supplysentry.llm.sums import Sums
 
 LONGEST = 5
 # Text of about this many bytes is looked at together; a stretch ends where no phrase goes on.
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 20
 # Distinct fingerprints that a task counts before it hands its counts on.
-KEYS_AT_ONCE = 1_000_000
+KEYS_AT_ONCE = 500_000
 # Frequent fingerprints are handed to all tasks as a table of so many bits, whatever their number.
 # A bit that two of them share can only let through what is counted and dropped later.
 FILTER_BITS = 26
@@ -117,9 +117,10 @@ class Stretch:
         same[np.repeat(rows, size)[differs]] = False
         return same
 
-    def text(self, first: int, length: int) -> str:
-        """The words of a sequence, with one space between them."""
-        return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.starts[first : first + length], self.ends[first : first + length])).decode()
+    def texts(self) -> pa.Array:
+        """The text of every word."""
+        ends = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(self.words), [None, pa.py_buffer(ends), pa.py_buffer(self.data[KIND[self.data] == WORD])])
 
 
 def _passes(frequent: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -127,12 +128,20 @@ def _passes(frequent: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of little text, so that only a part of it is ever copied."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64) + 1)
+    cuts = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1
+    for first, end in zip([0, *cuts], [*cuts, len(ends)]):
+        yield batch.slice(first, end - first)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Stretch, list[str]]]:
     """The text of all documents in stretches, each with the languages of its documents.
 
     A stretch ends at a break, so that no phrase is cut, however long a text is.
     """
-    for batch in batches:
+    for batch in (part for whole in batches for part in _parts(whole)):
         languages = batch.column("lang").to_pylist()
         seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in languages], np.uint64)
         texts = pc.binary_join_element_wise(pc.fill_null(batch.column("text"), ""), "", "\n").cast(pa.large_string())
@@ -181,12 +190,17 @@ def _filter(frequent: DataFrame) -> np.ndarray:
 def _materialised(shared: list[Broadcast]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Text and number of the sequences whose fingerprints are frequent; without a phrase, the number of all words."""
 
+    def counts(languages: pa.Array, length: int, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        columns = [languages, pa.array(np.full(len(n), length, np.int32)), phrases, pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "n"])
+
     def materialised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = [s.value for s in shared]
-        for stretch, languages in _stretches(batches):
-            numbers = stretch.numbered()
-            words = np.bincount(stretch.document, minlength=len(languages))
-            rows = [(languages[i], 0, None, int(words[i])) for i in np.flatnonzero(words)]
+        for stretch, names in _stretches(batches):
+            numbers, texts, languages = stretch.numbered(), stretch.texts(), pa.array(names, pa.string())
+            words = np.bincount(stretch.document, minlength=len(names))
+            filled = np.flatnonzero(words)
+            yield counts(languages.take(pa.array(filled)), 0, pa.nulls(len(filled), pa.string()), words[filled])
             for length in range(1, LONGEST + 1):
                 first, found = stretch.sequences(length, frequent)
                 while len(first):
@@ -194,12 +208,9 @@ def _materialised(shared: list[Broadcast]) -> Callable[[Iterator[pa.RecordBatch]
                     _, pointer, which = np.unique(found, return_index=True, return_inverse=True)
                     there = first[pointer]
                     same = np.all([numbers[first + i] == numbers[there[which] + i] for i in range(length)], axis=0)
-                    counts = np.bincount(which[same], minlength=len(there)).tolist()
-                    rows += [(languages[stretch.document[at]], length, stretch.text(at, length), n) for at, n in zip(there.tolist(), counts)]
+                    phrases = pc.binary_join_element_wise(*[texts.take(pa.array(there + i)) for i in range(length)], " ")
+                    yield counts(languages.take(pa.array(stretch.document[there])), length, phrases, np.bincount(which[same], minlength=len(there)))
                     first, found = first[~same], found[~same]
-            columns = zip(*rows) if rows else [[]] * 4
-            types = [pa.string(), pa.int32(), pa.string(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "words", "phrase", "n"])
 
     return materialised
 

@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import lru_cache
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +60,19 @@ def test_equal_fingerprints_of_other_text_are_told_apart():
     assert numbers[0] == numbers[2] and len(set(numbers.tolist())) == 3
 
 
+def test_many_frequent_phrases_take_little_memory():
+    rng = random.Random(2)
+    text = " ".join(str(rng.randrange(10**6)) for _ in range(100_000)) + "\n"
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "text": [text, None, text]})
+    all_pass = SimpleNamespace(value=np.full(1 << (phrases.FILTER_BITS - 3), 255, np.uint8))
+    tracemalloc.start()
+    found = pa.Table.from_batches(phrases._materialised([all_pass] * phrases.LONGEST)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.group_by("words").aggregate([("n", "sum")]).sort_by("words").column("n_sum").to_pylist() == [200_000, *(200_000 - 2 * i for i in range(5))]
+    assert peak < 120e6, peak
+
+
 def plain_repair(initials, faults):
     """Cheapest edits, and of equal ones the first, by trying every edit at every turn."""
 
